@@ -8,6 +8,14 @@ import numpy as np
 import pandas as pd
 
 
+def _null_to_none(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    return v
+
+
 def _normalize(pdf: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(pdf)))
     for name in pdf.columns:
@@ -24,7 +32,7 @@ def _normalize(pdf: pd.DataFrame) -> pd.DataFrame:
             col = col.astype(object).where(col.notna(), None)
         else:
             col = col.astype(object).where(col.notna(), None)
-        out[name] = col.map(lambda v: None if v is pd.NA else v)
+        out[name] = pd.Series([_null_to_none(v) for v in col], dtype=object)
     return out
 
 
