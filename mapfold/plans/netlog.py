@@ -28,6 +28,11 @@ def _pairs(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFr
     return ip_pairs.extract_ip_pairs(_log(spark, base), "line", keep)
 
 
+def log_pair_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Directed pair counts of the accepted log lines, without writing anything."""
+    return ip_pairs.count_pairs(_pairs(spark, base))
+
+
 def extract_ip_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every accepted line as ``collector, received_at, src_ip, dst_ip``."""
     return _pairs(spark, base, keep=("collector", "received_at"))
