@@ -16,9 +16,9 @@ its groups, the colored count equals its own position; only the next member in
 line of a group that changed can become ready, so each round touches only the
 groups and items around the previous round's newly colored items.
 
-Each round's state is written as a table under the session's checkpoint
-folder, which cuts the lineage and lets a lost executor be recovered from
-shared storage. Reaching ``max_rounds`` raises instead of returning a partial
+Each round's state is checkpointed to the session's checkpoint folder
+(``spark.checkpoint.dir``, shared storage on a cluster), which cuts the lineage
+and lets the work of a lost executor be recovered. Reaching ``max_rounds`` raises instead of returning a partial
 coloring.
 """
 
@@ -30,7 +30,7 @@ from pyspark.sql import Window
 
 from mapfold.operators.graph import triangle_sides
 from mapfold.operators.mesh import corner_color_classes
-from mapfold.session import scratch_path
+from mapfold.session import checkpoint_root
 
 
 class ColoringIncomplete(RuntimeError):
@@ -48,45 +48,55 @@ def smallest_free_color(used: Column) -> Column:
     return F.array_min(F.array_except(F.sequence(F.lit(0), F.size(distinct)), distinct)).cast("int")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the session's checkpoint folder and cuts its lineage there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def greedy_coloring(
     items: DataFrame,
     members: DataFrame,
     max_rounds: int = 1000,
-    work_dir: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``item, color`` for every row of ``items``.
 
     ``items`` has ``item`` (any type, unique) and ``key`` (string, for the
-    order). ``members`` has ``item`` and ``group``: two items conflict when
-    they share a group. Items without a group get color 0.
+    order). ``members`` has ``item`` and ``group``, one row per membership:
+    two items conflict when they share a group. Items without a group get
+    color 0.
+
+    The static membership table is stored twice, hash-partitioned by item and
+    by (group, position), so the per-round joins shuffle only the small
+    per-round tables. All per-item and per-group aggregates are counts and
+    sets of colors, which Spark combines partially before the shuffle.
     """
     spark = items.sparkSession
-    work = (work_dir or scratch_path(spark, "coloring")).rstrip("/")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranked = items.select("item", priority(F.col("key")).alias("prio"))
     in_order = Window.partitionBy("group").orderBy("prio")
-    membership = _write(
+    positioned = (
         members.select("item", "group")
         .join(ranked, "item")
-        .select("item", "group", (F.row_number().over(in_order) - 1).alias("pos")),
-        f"{work}/members",
+        .select("item", "group", (F.row_number().over(in_order) - 1).alias("pos"))
     )
-    waiting = membership.where(F.col("pos") > 0).select("item").distinct()
+    by_item = _materialize(positioned.repartition(n, "item"))
+    by_slot = _materialize(by_item.repartition(n, "group", "pos"))
+    waiting = by_item.where(F.col("pos") > 0).select("item").distinct()
     first = items.select("item").join(waiting, "item", "left_anti").select("item", F.lit(0).alias("color"))
-    frontier = _write(first, f"{work}/colors/round=0")
+    frontier = _materialize(first)
+    done = [frontier]
     groups = None
     rounds = 0
+    no_colors = F.array().cast("array<int>")
     while not frontier.isEmpty():
         rounds += 1
         if rounds > max_rounds:
             raise ColoringIncomplete(f"coloring needs more than {max_rounds} rounds")
-        # Groups of the newly colored items: one more colored member each, and its color.
+        # The groups of the newly colored items: one more colored member each, and its color.
         touched = (
-            frontier.join(membership, "item")
+            frontier.join(by_item, "item")
             .groupBy("group")
             .agg(F.count(F.lit(1)).alias("added"), F.collect_set("color").alias("new_colors"))
         )
@@ -99,28 +109,32 @@ def greedy_coloring(
             updated = groups.join(touched, "group", "full_outer").select(
                 "group",
                 (F.coalesce("colored", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("colored"),
-                F.array_union(
-                    F.coalesce("colors", F.array().cast("array<int>")),
-                    F.coalesce("new_colors", F.array().cast("array<int>")),
-                ).alias("colors"),
+                F.array_union(F.coalesce("colors", no_colors), F.coalesce("new_colors", no_colors)).alias("colors"),
                 F.col("added").isNotNull().alias("changed"),
             )
-        groups = _write(updated, f"{work}/groups/round={rounds}")
-        changed = groups.where("changed").select("group", F.col("colored").alias("pos"))
+        groups = _materialize(updated)
+        state = groups.select("group", "colored", "colors")
         # The next member in line of each changed group is the only item that may now be ready.
-        candidates = membership.join(changed, ["group", "pos"], "left_semi").select("item").distinct()
-        state = (
-            membership.join(candidates, "item", "left_semi")
-            .join(groups.select("group", "colored", "colors"), "group", "left")
-            .groupBy("item")
-            .agg(
-                F.bool_and(F.col("pos") == F.coalesce("colored", F.lit(0))).alias("ready"),
-                F.flatten(F.collect_list(F.coalesce("colors", F.array().cast("array<int>")))).alias("used"),
+        changed = groups.where("changed").select("group", F.col("colored").alias("pos"))
+        candidates = by_slot.join(changed, ["group", "pos"], "left_semi").select("item")
+        rows = by_item.join(candidates, "item", "left_semi").join(state, "group", "left")
+        # One pass per item: ready when every group's colored count equals the item's
+        # position in it; the colors its groups hold are the colors it must avoid.
+        verdict = (
+            rows.select(
+                "item",
+                (F.col("pos") == F.coalesce("colored", F.lit(0))).alias("in_turn"),
+                F.explode_outer("colors").alias("color"),
             )
+            .groupBy("item")
+            .agg(F.bool_and("in_turn").alias("ready"), F.collect_set("color").alias("used"))
         )
-        ready = state.where("ready").select("item", smallest_free_color(F.col("used")).alias("color"))
-        frontier = _write(ready, f"{work}/colors/round={rounds}")
-    result = spark.read.parquet(f"{work}/colors").select("item", "color")
+        colored = verdict.where("ready").select("item", smallest_free_color(F.col("used")).alias("color"))
+        frontier = _materialize(colored)
+        done.append(frontier)
+    result = done[0]
+    for part in done[1:]:
+        result = result.unionByName(part)
     return result
 
 
@@ -144,23 +158,23 @@ def triangle_key(a: Column, b: Column, c: Column) -> Column:
     return F.concat_ws("-", a.cast("string"), b.cast("string"), c.cast("string"))
 
 
-def color_triangles(triangles: DataFrame, max_rounds: int = 1000, work_dir: str | None = None) -> DataFrame:
+def color_triangles(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``a, b, c, color``: triangles sharing a side never share a color."""
     tri = triangles.select("a", "b", "c").withColumn("key", triangle_key(F.col("a"), F.col("b"), F.col("c")))
     items = tri.select(F.col("key").alias("item"), "key")
     sides = triangle_sides(tri, keep=("key",)).select(
         F.col("key").alias("item"), F.struct("u", "v").alias("group")
     )
-    colors = greedy_coloring(items, sides, max_rounds=max_rounds, work_dir=work_dir)
+    colors = greedy_coloring(items, sides, max_rounds=max_rounds)
     return tri.join(colors, tri["key"] == colors["item"]).select("a", "b", "c", "color")
 
 
-def color_corners(triangles: DataFrame, max_rounds: int = 1000, work_dir: str | None = None) -> DataFrame:
+def color_corners(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``id, color``: the corners of every triangle get three different colors."""
     tri = triangles.select("a", "b", "c").withColumn("tri", F.struct("a", "b", "c"))
     members = tri.select(F.explode(F.array("a", "b", "c")).alias("item"), F.col("tri").alias("group"))
     items = members.select("item").distinct().select("item", F.col("item").cast("string").alias("key"))
-    colors = greedy_coloring(items, members, max_rounds=max_rounds, work_dir=work_dir)
+    colors = greedy_coloring(items, members, max_rounds=max_rounds)
     return colors.select(F.col("item").alias("id"), F.col("color").cast("int").alias("color"))
 
 

@@ -76,7 +76,7 @@ def color_edge_triangles(edges: DataFrame, output_dir: str) -> DataFrame:
     Fails rather than writing a partial coloring.
     """
     triangles = graph.list_triangles(graph.clean_edges(edges))
-    colored = coloring.color_triangles(triangles, work_dir=f"{output_dir.rstrip('/')}_rounds")
+    colored = coloring.color_triangles(triangles)
     files.write_files(colored, output_dir)
     return edges.sparkSession.read.parquet(output_dir)
 
@@ -93,8 +93,7 @@ def color_and_check_corners(triangles: DataFrame, output_dir: str | None = None)
     Raises ``CornerColoringInvalid`` (and writes nothing) when the check fails.
     """
     spark = triangles.sparkSession
-    work = output_dir.rstrip("/") + "_rounds" if output_dir else None
-    colors = coloring.color_corners(triangles, work_dir=work)
+    colors = coloring.color_corners(triangles)
     faults = coloring.corner_coloring_faults(triangles, colors)
     if not faults.isEmpty():
         raise CornerColoringInvalid("a triangle's corners do not carry three different colors")

@@ -41,7 +41,7 @@ def mesh_corner_colors(spark: SparkSession, base: str) -> DataFrame:
 def color_mesh_faces(faces: DataFrame, output_dir: str) -> DataFrame:
     """Cleans faces, colors them so faces sharing a side differ, and writes them to ``output_dir``."""
     triangles = mesh.distinct_triangles(faces)
-    colored = coloring.color_triangles(triangles, work_dir=f"{output_dir.rstrip('/')}_rounds")
+    colored = coloring.color_triangles(triangles)
     files.write_files(colored, output_dir)
     return faces.sparkSession.read.parquet(output_dir)
 
