@@ -24,7 +24,7 @@ coloring.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -54,6 +54,14 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``_materialize``, also returning the row count, observed while the checkpoint is written."""
+    checkpoint_root(df.sparkSession)
+    seen = Observation()
+    out = df.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return out, int(seen.get["rows"] or 0)
+
+
 def greedy_coloring(
     items: DataFrame,
     members: DataFrame,
@@ -85,12 +93,12 @@ def greedy_coloring(
     by_slot = _materialize(by_item.repartition(n, "group", "pos"))
     waiting = by_item.where(F.col("pos") > 0).select("item").distinct()
     first = items.select("item").join(waiting, "item", "left_anti").select("item", F.lit(0).alias("color"))
-    frontier = _materialize(first)
+    frontier, size = _materialize_counted(first)
     done = [frontier]
     groups = None
     rounds = 0
     no_colors = F.array().cast("array<int>")
-    while not frontier.isEmpty():
+    while size > 0:
         rounds += 1
         if rounds > max_rounds:
             raise ColoringIncomplete(f"coloring needs more than {max_rounds} rounds")
@@ -130,7 +138,7 @@ def greedy_coloring(
             .agg(F.bool_and("in_turn").alias("ready"), F.collect_set("color").alias("used"))
         )
         colored = verdict.where("ready").select("item", smallest_free_color(F.col("used")).alias("color"))
-        frontier = _materialize(colored)
+        frontier, size = _materialize_counted(colored)
         done.append(frontier)
     result = done[0]
     for part in done[1:]:
