@@ -26,10 +26,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from mapfold.operators.graph import triangle_sides
 from mapfold.operators.mesh import corner_color_classes
+from mapfold.operators.ranking import positions_within_groups
 from mapfold.session import checkpoint_root
 
 
@@ -37,11 +37,6 @@ class ColoringIncomplete(RuntimeError):
     """Raised when the rounds stop before every item has a color."""
 
 
-def priority(key: Column) -> Column:
-    """The order items are colored in: lower-case hex MD5 of the key, then the key."""
-    return F.struct(F.md5(key).alias("h"), key.alias("k"))
-
-
 def smallest_free_color(used: Column) -> Column:
     """The smallest color 0, 1, 2, ... that is not in the array ``used``."""
     distinct = F.array_distinct(used)
@@ -82,13 +77,10 @@ def greedy_coloring(
     """
     spark = items.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = items.select("item", priority(F.col("key")).alias("prio"))
-    in_order = Window.partitionBy("group").orderBy("prio")
-    positioned = (
-        members.select("item", "group")
-        .join(ranked, "item")
-        .select("item", "group", (F.row_number().over(in_order) - 1).alias("pos"))
-    )
+    ranked = items.select("item", F.md5(F.col("key")).alias("h"), "key")
+    positioned = positions_within_groups(
+        members.select("item", "group").join(ranked, "item"), ["group"], ["h", "key"]
+    ).select("item", "group", "pos")
     by_item = _materialize(positioned.repartition(n, "item"))
     by_slot = _materialize(by_item.repartition(n, "group", "pos"))
     waiting = by_item.where(F.col("pos") > 0).select("item").distinct()
@@ -168,7 +160,10 @@ def triangle_key(a: Column, b: Column, c: Column) -> Column:
 
 def color_triangles(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``a, b, c, color``: triangles sharing a side never share a color."""
-    tri = triangles.select("a", "b", "c").withColumn("key", triangle_key(F.col("a"), F.col("b"), F.col("c")))
+    # The triangles feed the items, the memberships and the final join: compute them once.
+    tri = _materialize(
+        triangles.select("a", "b", "c").withColumn("key", triangle_key(F.col("a"), F.col("b"), F.col("c")))
+    )
     items = tri.select(F.col("key").alias("item"), "key")
     sides = triangle_sides(tri, keep=("key",)).select(
         F.col("key").alias("item"), F.struct("u", "v").alias("group")
@@ -179,7 +174,7 @@ def color_triangles(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 def color_corners(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``id, color``: the corners of every triangle get three different colors."""
-    tri = triangles.select("a", "b", "c").withColumn("tri", F.struct("a", "b", "c"))
+    tri = _materialize(triangles.select("a", "b", "c")).withColumn("tri", F.struct("a", "b", "c"))
     members = tri.select(F.explode(F.array("a", "b", "c")).alias("item"), F.col("tri").alias("group"))
     items = members.select("item").distinct().select("item", F.col("item").cast("string").alias("key"))
     colors = greedy_coloring(items, members, max_rounds=max_rounds)

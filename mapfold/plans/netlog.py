@@ -95,7 +95,9 @@ def ip_pair_counts_by_day(spark: SparkSession, base: str, output_dir: str | None
     """Directed pair counts per UTC day of arrival, written as a folder partitioned by ``day``."""
     out = output_dir or scratch_path(spark, "pair-counts-by-day")
     counts = ip_pairs.count_pairs_by_day(_pairs(spark, base, keep=("received_at",)))
-    files.write_files(counts.repartition("day"), out, partition_by=("day",))
+    # Written straight from the aggregation: each task writes its share of every day, so
+    # no single task holds a whole day.
+    files.write_files(counts, out, partition_by=("day",))
     return spark.read.schema(DAY_COUNTS_SCHEMA).parquet(out).select("day", "src_ip", "dst_ip", "n")
 
 
