@@ -6,7 +6,9 @@ rows are sorted globally by (group, order) with range partitioning, which
 splits even a single hot group across many tasks. Each row's global index is
 its partition's offset (from a table with one row per partition, a size bound
 of the partition count) plus its place inside the partition; its position in
-the group is that index minus the smallest index of the group.
+the group is that index minus the smallest index of the group. The sorted rows
+are checkpointed (to ``spark.checkpoint.dir``) so that every later step sees the
+same split.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from mapfold.session import checkpoint_root
+
 
 def positions_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
                             out: str = "pos") -> DataFrame:
@@ -31,8 +35,13 @@ def positions_within_groups(df: DataFrame, group: Sequence[str], order: Sequence
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    # Inside a partition, monotonically_increasing_id counts up from partition_id << 33.
-    local = sorted_rows.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    # Inside a partition, monotonically_increasing_id counts up from partition_id << 33. The
+    # range bounds come from a sample, so the sorted rows are checkpointed once: the partition
+    # sizes and the row indices must come from the same split.
+    checkpoint_root(df.sparkSession)
+    local = sorted_rows.withColumn(
+        "_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    ).checkpoint(eager=True)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
