@@ -70,9 +70,9 @@ def greedy_coloring(
     two items conflict when they share a group. Items without a group get
     color 0.
 
-    The static membership table is stored twice, hash-partitioned by item and
-    by (group, position), so the per-round joins shuffle only the small
-    per-round tables. All per-item and per-group aggregates are counts and
+    The static membership table is checkpointed once and cached twice,
+    hash-partitioned by item and by (group, position), so the per-round joins
+    shuffle only the small per-round tables. All per-item and per-group aggregates are counts and
     sets of colors, which Spark combines partially before the shuffle.
     """
     spark = items.sparkSession
@@ -81,8 +81,11 @@ def greedy_coloring(
     positioned = positions_within_groups(
         members.select("item", "group").join(ranked, "item"), ["group"], ["h", "key"]
     ).select("item", "group", "pos")
-    by_item = _materialize(positioned.repartition(n, "item"))
-    by_slot = _materialize(by_item.repartition(n, "group", "pos"))
+    stored = _materialize(positioned)
+    # Cached with their hash partitioning, so the per-round joins shuffle only the small
+    # per-round side; the checkpoint below them bounds any recomputation.
+    by_item = stored.repartition(n, "item").cache()
+    by_slot = stored.repartition(n, "group", "pos").cache()
     waiting = by_item.where(F.col("pos") > 0).select("item").distinct()
     first = items.select("item").join(waiting, "item", "left_anti").select("item", F.lit(0).alias("color"))
     frontier, size = _materialize_counted(first)
@@ -132,6 +135,8 @@ def greedy_coloring(
         colored = verdict.where("ready").select("item", smallest_free_color(F.col("used")).alias("color"))
         frontier, size = _materialize_counted(colored)
         done.append(frontier)
+    by_item.unpersist()
+    by_slot.unpersist()
     result = done[0]
     for part in done[1:]:
         result = result.unionByName(part)
