@@ -6,7 +6,8 @@ after the micro-batch (``epoch=<id>``). A micro-batch that Spark replays after
 a failure has the same id and the same rows (its offsets and input state are
 in the checkpoint), so the replay overwrites its own folder and nothing is
 counted twice. ``read_latest`` gives the current table: for every key, the
-row of its latest micro-batch.
+row of its latest micro-batch. ``compact`` folds the micro-batches so far into a
+snapshot, so reads stay bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -28,24 +29,82 @@ def publish_changes(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _has_epochs(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(st.getPath().getName().startswith("epoch=") for st in fs.listStatus(p))
+
+
+def _snapshot(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """(folder, last epoch folded in) of the newest committed snapshot, if any."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_snapshots")
+    if not fs.exists(p):
+        return None
+    best = None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(st.getPath().suffix("/_COMMITTED")):
+            upto = int(name[len("upto="):])
+            if best is None or upto > best[1]:
+                best = (st.getPath().toString(), upto)
+    return best
+
+
+def _fold(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
+          upto: int | None = None) -> DataFrame | None:
+    """Latest row per key from the newest snapshot plus the micro-batches after it (up to ``upto``)."""
+    values = [f.name for f in schema.fields if f.name not in keys]
+    parts = []
+    snap = _snapshot(spark, path)
+    if snap is not None:
+        parts.append(spark.read.schema(schema).parquet(snap[0]).withColumn("epoch", F.lit(snap[1]).cast("long")))
+    if _has_epochs(spark, path):
+        changes = spark.read.parquet(path).withColumn("epoch", F.col("epoch").cast("long"))
+        if snap is not None:
+            changes = changes.where(F.col("epoch") > snap[1])
+        if upto is not None:
+            changes = changes.where(F.col("epoch") <= upto)
+        parts.append(changes.select(*schema.fieldNames(), "epoch"))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The published table: per key, the values from the latest micro-batch that changed it.
 
     ``schema`` is the schema of the published rows (keys and values), used
-    when nothing has been published yet.
+    when nothing has been published yet. Reading starts from the newest
+    snapshot written by ``compact`` and adds only the micro-batches after it.
     """
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "epoch").alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    folded = _fold(spark, path, keys, schema)
+    return spark.createDataFrame([], schema) if folded is None else folded
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> int | None:
+    """Folds the published micro-batches into a snapshot that later reads start from.
+
+    Safe while the stream keeps publishing: the snapshot covers the
+    micro-batches up to the newest one present when it starts. Returns that
+    micro-batch id (None when nothing is published). Nothing is deleted.
+    """
+    if not _has_epochs(spark, path):
+        return None
+    upto = int(spark.read.parquet(path).agg(F.max("epoch")).first()[0])
+    snap = _snapshot(spark, path)
+    if snap is not None and snap[1] >= upto:
+        return snap[1]
+    target = f"{path.rstrip('/')}/_snapshots/upto={upto:012d}"
+    _fold(spark, path, keys, schema, upto).write.mode("errorifexists").parquet(target)
+    fs, p = _fs(spark, f"{target}/_COMMITTED")
+    fs.create(p, False).close()
+    return upto

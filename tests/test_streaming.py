@@ -86,3 +86,21 @@ def test_mean_upsert_stream(spark):
     _run([jobs.start_mean_upsert_stream(spark, src, db, "live", ckpt, trigger={"availableNow": True})])
     got = {(r.station_id, r.metric): (r.n, r.mean) for r in read_stored_means(spark, db, "live").collect()}
     assert got == {("S", "t"): (2, 3.0), (None, "t"): (1, 4.0)}
+
+
+def test_compaction_keeps_the_published_table(spark):
+    from mapfold.streaming.publish import compact, read_latest
+
+    src, out, ckpt = (scratch_path(spark, x) for x in ("src", "out", "ckpt"))
+    start = lambda: jobs.start_pair_count_stream(spark, src, out, ckpt, trigger={"availableNow": True})
+    _deliver(spark, src, [("c", T0, "1.1.1.1 2.2.2.2"), ("c", T0, "3.3.3.3 2.2.2.2")], jobs.LOG_SCHEMA)
+    _run(start())
+    keys = ["src_ip", "dst_ip"]
+    assert compact(spark, f"{out}/counts", keys, jobs.PAIR_COUNT_SCHEMA) is not None
+    _deliver(spark, src, [("c", T0, "1.1.1.1 2.2.2.2")], jobs.LOG_SCHEMA)
+    _run(start())
+    got = {(r.src_ip, r.dst_ip): r.n for r in read_latest(spark, f"{out}/counts", keys, jobs.PAIR_COUNT_SCHEMA).collect()}
+    assert got == {("1.1.1.1", "2.2.2.2"): 2, ("3.3.3.3", "2.2.2.2"): 1}
+    compact(spark, f"{out}/counts", keys, jobs.PAIR_COUNT_SCHEMA)
+    again = {(r.src_ip, r.dst_ip): r.n for r in jobs.published_pair_counts(spark, out).collect()}
+    assert again == got
