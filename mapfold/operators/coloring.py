@@ -16,9 +16,11 @@ its groups, the colored count equals its own position; only the next member in
 line of a group that changed can become ready, so each round touches only the
 groups and items around the previous round's newly colored items.
 
-Each round's state is checkpointed to the session's checkpoint folder
-(``spark.checkpoint.dir``, shared storage on a cluster), which cuts the lineage
-and lets the work of a lost executor be recovered. Reaching ``max_rounds`` raises instead of returning a partial
+The newly colored items of each round are checkpointed to the session's
+checkpoint folder (``spark.checkpoint.dir``, shared storage on a cluster); the
+group state is cached and checkpointed every few rounds. That cuts the
+lineage, so the work of a lost executor is recovered from shared storage by
+replaying at most a few rounds. Reaching ``max_rounds`` raises instead of returning a partial
 coloring.
 """
 
@@ -62,6 +64,7 @@ def greedy_coloring(
     members: DataFrame,
     max_rounds: int = 1000,
     partitions: int | None = None,
+    checkpoint_every: int = 4,
 ) -> DataFrame:
     """``item, color`` for every row of ``items``.
 
@@ -115,7 +118,13 @@ def greedy_coloring(
                 F.array_union(F.coalesce("colors", no_colors), F.coalesce("new_colors", no_colors)).alias("colors"),
                 F.col("added").isNotNull().alias("changed"),
             )
-        groups = _materialize(updated)
+        # The group state is cached every round and checkpointed every few rounds: the
+        # checkpoint bounds the lineage a lost executor replays, the cache saves a job per round.
+        previous = groups
+        if rounds % checkpoint_every == 0:
+            groups = _materialize(updated)
+        else:
+            groups = updated.persist()
         state = groups.select("group", "colored", "colors")
         # The next member in line of each changed group is the only item that may now be ready.
         changed = groups.where("changed").select("group", F.col("colored").alias("pos"))
@@ -135,8 +144,12 @@ def greedy_coloring(
         colored = verdict.where("ready").select("item", smallest_free_color(F.col("used")).alias("color"))
         frontier, size = _materialize_counted(colored)
         done.append(frontier)
+        if previous is not None and previous.is_cached:
+            previous.unpersist()
     by_item.unpersist()
     by_slot.unpersist()
+    if groups is not None and groups.is_cached:
+        groups.unpersist()
     result = done[0]
     for part in done[1:]:
         result = result.unionByName(part)
