@@ -33,6 +33,12 @@ def log_pair_counts(spark: SparkSession, base: str) -> DataFrame:
     return ip_pairs.count_pairs(_pairs(spark, base))
 
 
+def collector_pair_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Directed pair counts per log collector: which collector carries which traffic."""
+    pairs = _pairs(spark, base, keep=("collector",))
+    return pairs.groupBy("collector", "src_ip", "dst_ip").agg(F.count(F.lit(1)).alias("n"))
+
+
 def extract_ip_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every accepted line as ``collector, received_at, src_ip, dst_ip``."""
     return _pairs(spark, base, keep=("collector", "received_at"))
