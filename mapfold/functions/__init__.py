@@ -3,6 +3,7 @@
 from mapfold.functions.addresses import (
     IPV4,
     LEADING_PAIR,
+    LEADING_PAIR_TEXT,
     OCTET,
     WHITESPACE,
     is_ipv4,
@@ -15,6 +16,7 @@ from mapfold.functions.calendar import utc_day, utc_hour_start
 __all__ = [
     "IPV4",
     "LEADING_PAIR",
+    "LEADING_PAIR_TEXT",
     "NUMBER",
     "OCTET",
     "WHITESPACE",

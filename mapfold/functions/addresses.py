@@ -29,18 +29,25 @@ IPV4 = f"{OCTET}(?:\\.{OCTET}){{3}}"
 # The first two fields of a line, both IPv4; group 1 is the source, group 2 the destination.
 LEADING_PAIR = f"^{WHITESPACE}*({IPV4}){WHITESPACE}+({IPV4})(?:{WHITESPACE}|\\z)"
 
+# The same rule with both addresses and the white space between them in one group.
+LEADING_PAIR_TEXT = f"^{WHITESPACE}*({IPV4}{WHITESPACE}+{IPV4})(?:{WHITESPACE}|\\z)"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def leading_pair(line: Column | str) -> tuple[Column, Column]:
-    """(src_ip, dst_ip) of a line; both are NULL when the line is rejected."""
-    line = _col(line)
-    src = F.regexp_extract(line, LEADING_PAIR, 1)
-    dst = F.regexp_extract(line, LEADING_PAIR, 2)
-    # regexp_extract gives '' when there is no match; an address is never empty.
-    return F.nullif(src, F.lit("")), F.nullif(dst, F.lit(""))
+    """(src_ip, dst_ip) of a line; both are NULL when the line is rejected.
+
+    One regular expression finds both addresses; splitting that one match
+    gives the two, so the line is scanned once per use (Spark evaluates the
+    shared expression once per row).
+    """
+    # regexp_extract gives '' when there is no match; a matched pair is never empty.
+    both = F.nullif(F.regexp_extract(_col(line), LEADING_PAIR_TEXT, 1), F.lit(""))
+    parts = F.split(both, f"{WHITESPACE}+")
+    return F.get(parts, 0), F.get(parts, 1)
 
 
 def is_ipv4(text: Column | str) -> Column:
