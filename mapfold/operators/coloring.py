@@ -132,7 +132,7 @@ def greedy_coloring(
         rows = by_item.join(candidates, "item", "left_semi").join(state, "group", "left")
         # One pass per item: ready when every group's colored count equals the item's
         # position in it; the colors its groups hold are the colors it must avoid.
-        verdict = (
+        outcome = (
             rows.select(
                 "item",
                 (F.col("pos") == F.coalesce("colored", F.lit(0))).alias("in_turn"),
@@ -141,7 +141,7 @@ def greedy_coloring(
             .groupBy("item")
             .agg(F.bool_and("in_turn").alias("ready"), F.collect_set("color").alias("used"))
         )
-        colored = verdict.where("ready").select("item", smallest_free_color(F.col("used")).alias("color"))
+        colored = outcome.where("ready").select("item", smallest_free_color(F.col("used")).alias("color"))
         frontier, size = _materialize_counted(colored)
         done.append(frontier)
         if previous is not None and previous.is_cached:
