@@ -68,6 +68,27 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     return closed.agg(F.count(F.lit(1)).alias("triangles"))
 
 
+def estimate_triangles(edges: DataFrame, fraction: float = 1.0, seed: int = 0) -> DataFrame:
+    """One row, ``triangles_estimate``: the triangle count from a sample of the edges.
+
+    Each clean edge is kept with probability ``fraction``, decided by a hash of
+    the edge and ``seed`` (so reruns keep the same sample); a triangle
+    survives when all three sides do, so the count of the sample divided by
+    ``fraction ** 3`` is an unbiased estimate (Tsourakakis et al., KDD 2009).
+    ``fraction = 1`` counts exactly. Sampling cuts the path work by about
+    ``fraction ** 1.5`` for very large graphs.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    if fraction < 1:
+        bucket = F.pmod(F.xxhash64("u", "v", F.lit(seed)), F.lit(1_000_000))
+        edges = edges.where(bucket < F.lit(int(round(fraction * 1_000_000))))
+    counted = count_triangles(edges)
+    return counted.select(
+        F.round(F.col("triangles") / F.lit(fraction ** 3)).cast("long").alias("triangles_estimate")
+    )
+
+
 def triangles_per_vertex(edges: DataFrame, triangles: DataFrame | None = None) -> DataFrame:
     """``vertex, degree, triangles`` for every vertex on a clean edge (0 triangles allowed)."""
     triangles = list_triangles(edges) if triangles is None else triangles

@@ -39,10 +39,11 @@ def triangle_totals(spark: SparkSession, base: str) -> DataFrame:
 def approx_triangle_total(spark: SparkSession, base: str) -> DataFrame:
     """One row, ``triangles_estimate``: the triangle count, found by counting closed paths.
 
-    The count is exact; no triangle is materialized as a row of corners.
+    All edges are used (``fraction = 1``), so the count is exact; no triangle
+    is materialized as a row of corners. ``graph.estimate_triangles`` with a
+    smaller fraction trades accuracy for work on very large graphs.
     """
-    counted = graph.count_triangles(clean_edges(spark, base))
-    return counted.select(F.col("triangles").alias("triangles_estimate"))
+    return graph.estimate_triangles(clean_edges(spark, base), fraction=1.0)
 
 
 def triangles_per_vertex(spark: SparkSession, base: str) -> DataFrame:

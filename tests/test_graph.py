@@ -92,3 +92,17 @@ def test_hub_vertex(spark):
     got = {tuple(r) for r in graph.list_triangles(clean).collect()}
     assert got == brute_triangles(ring + hub)
     assert len(got) == 50
+
+
+def test_estimate_is_exact_at_full_fraction_and_close_when_sampled(spark):
+    # A made-up graph of 40 five-cliques chained by single links: 400 triangles.
+    rows = []
+    for g in range(40):
+        members = [g * 5 + i for i in range(5)]
+        rows += [(a, b) for a, b in itertools.combinations(members, 2)]
+        rows.append((g * 5, g * 5 + 5))
+    clean = graph.clean_edges(_edges(spark, rows))
+    exact = len(brute_triangles(rows))
+    assert graph.estimate_triangles(clean).first().triangles_estimate == exact
+    estimates = [graph.estimate_triangles(clean, 0.8, seed).first().triangles_estimate for seed in range(6)]
+    assert abs(sum(estimates) / len(estimates) - exact) < 0.25 * exact
