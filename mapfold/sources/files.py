@@ -70,6 +70,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, hea
         .option("sep", sep)
         .option("nullValue", "")
         .option("timestampFormat", timestamp_format)
+        .option("timeZone", "UTC")
         .option("multiLine", "false")
         .csv(path)
     )
@@ -77,13 +78,14 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, hea
 
 def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True, sep: str = ",",
                     timestamp_format: str = ISO_MICROS) -> None:
-    """Writes delimited UTF-8 text with a header, NULL as an empty field."""
+    """Writes delimited UTF-8 text with a header, NULL as an empty field, timestamps in UTC."""
     (
         df.write.mode(mode)
         .option("header", str(header).lower())
         .option("sep", sep)
         .option("nullValue", "")
         .option("timestampFormat", timestamp_format)
+        .option("timeZone", "UTC")
         .csv(path)
     )
 
