@@ -110,6 +110,28 @@ def count_pairs_by_day(pairs: DataFrame, ts: str = "received_at") -> DataFrame:
     )
 
 
+def wide_sources(day_counts: DataFrame, share: float = 0.05) -> DataFrame:
+    """``day, src_ip, peers, lines, share`` for sources that reach at least ``share`` of a day's destinations.
+
+    ``day_counts`` is ``day, src_ip, dst_ip, n`` (one row per pair and day).
+    ``share`` in the output is the source's distinct destinations over the
+    day's distinct destinations. The per-day totals table has one row per day.
+    """
+    per_source = day_counts.groupBy("day", "src_ip").agg(
+        F.count(F.lit(1)).alias("peers"), F.sum("n").cast("long").alias("lines")
+    )
+    per_day = (
+        day_counts.select("day", "dst_ip").distinct()
+        .groupBy("day").agg(F.count(F.lit(1)).alias("destinations"))
+    )
+    ratio = F.col("peers") / F.col("destinations")
+    return (
+        per_source.join(per_day, "day")
+        .where(ratio >= F.lit(share))
+        .select("day", "src_ip", "peers", "lines", ratio.alias("share"))
+    )
+
+
 def validation_summary(lines: DataFrame, line: str = "line", by: str = "collector") -> DataFrame:
     """Per ``by`` value: ``lines``, ``accepted`` and ``rejected`` (accepted + rejected = lines)."""
     src, _ = leading_pair(line)

@@ -107,6 +107,12 @@ def ip_pair_counts_by_day(spark: SparkSession, base: str, output_dir: str | None
     return spark.read.schema(DAY_COUNTS_SCHEMA).parquet(out).select("day", "src_ip", "dst_ip", "n")
 
 
+def scanner_sources(spark: SparkSession, base: str, share: float = 0.05) -> DataFrame:
+    """Per UTC day of arrival, the sources that reached at least 5% of that day's destinations."""
+    day_counts = ip_pairs.count_pairs_by_day(_pairs(spark, base, keep=("received_at",)))
+    return ip_pairs.wide_sources(day_counts, share)
+
+
 def count_log_pairs(lines: DataFrame, counts_dir: str, rejects_dir: str, line: str = "line") -> DataFrame:
     """The pair-count job on any DataFrame of raw lines.
 
