@@ -20,6 +20,12 @@ def local_session(app_name: str = "mapfold", cores: str = "*", shuffle_partition
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        # Iterative jobs (coloring rounds, streams) run thousands of small jobs in one
+        # session; a short in-driver job history keeps the status tracking cheap.
+        .config("spark.ui.retainedJobs", "200")
+        .config("spark.ui.retainedStages", "200")
+        .config("spark.ui.retainedTasks", "2000")
+        .config("spark.sql.ui.retainedExecutions", "50")
         .getOrCreate()
     )
 
