@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from mapfold.functions.addresses import leading_pair
 from mapfold.functions.calendar import utc_day
 
+
 def extract_ip_pairs(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per accepted line: the kept columns plus ``src_ip`` and ``dst_ip``."""
     src, dst = leading_pair(line)
