@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapfold.llm import main_text, merge_dropout, packing, token_counts, url_filter
+from mapfold.llm import main_text, merge_dropout, packing, personal_data, token_counts, url_filter
 
 #: Domains whose pages are kept or left out: (verdict, host and path).
 URL_RULES = [
@@ -48,3 +48,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and tokens of every document."""
     return token_counts.count_tokens(table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document, with counts of the four basic kinds and a digest of where they stand."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    where = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ","
+    )
+    basic = F.filter("spans", lambda s: s["rank"] < 4)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(where(basic), 256).alias("base_sha256"),
+        where(F.col("spans")).alias("spans"),
+        F.transform("spans", lambda s: s.score).alias("scores"),
+    )
