@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapfold.llm import main_text, merge_dropout, packing, personal_data, token_counts, url_filter
+from mapfold.llm import main_text, merge_dropout, packing, personal_data, token_counts, toxicity, url_filter
 
 #: Domains whose pages are kept or left out: (verdict, host and path).
 URL_RULES = [
@@ -65,3 +65,16 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         where(F.col("spans")).alias("spans"),
         F.transform("spans", lambda s: s.score).alias("scores"),
     )
+
+
+def _fold(key: str = "doc_id") -> Column:
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a model that has not seen the labels of a fifth of the documents."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels").where(_fold() != 0))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
