@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapfold.llm import main_text, merge_dropout, packing, personal_data, token_counts, toxicity, url_filter
+from mapfold.llm import main_text, merge_dropout, nearest, packing, personal_data, token_counts, toxicity, url_filter
 
 #: Domains whose pages are kept or left out: (verdict, host and path).
 URL_RULES = [
@@ -78,3 +78,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest.nearest_neighbors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
