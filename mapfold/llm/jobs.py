@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapfold.llm import main_text, merge_dropout, nearest, packing, personal_data, token_counts, toxicity, url_filter
+from mapfold.llm import (
+    main_text,
+    merge_dropout,
+    near_duplicates,
+    nearest,
+    packing,
+    personal_data,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 
 #: Domains whose pages are kept or left out: (verdict, host and path).
 URL_RULES = [
@@ -83,3 +93,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest.nearest_neighbors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents with near-equal texts, by shingles of four words."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), width=4)
