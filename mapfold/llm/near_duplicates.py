@@ -18,7 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfold.llm.shingles import mix, shingle_sets
@@ -127,13 +127,21 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.checkpoint() if moves else labels
 
 
-def _led(open_lists: DataFrame, order: list) -> DataFrame:
-    """Pairs of each document with the leaders of its lists: those that come first in each of the orders."""
+def _alike(a: Column, b: Column, percent: int) -> Column:
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+
+def _led(open_lists: DataFrame, order: list, percent: int) -> DataFrame:
+    """Pairs of each document with the leaders of its lists: those that come first in each of the orders.
+
+    Sets whose sizes differ by more than their likeness allows are not paired.
+    """
     leaders = open_lists.groupBy("posting").agg(
-        F.array(*[F.min(F.struct(o.alias("o"), F.col("id"), F.col("component"))) for o in order]).alias("leaders")
+        F.array(*[F.min(F.struct(o.alias("o"), F.col("id"), F.col("n"), F.col("component"))) for o in order]).alias("leaders")
     )
-    led = open_lists.join(leaders, "posting").select("id", "component", F.explode("leaders").alias("leader"))
-    return led.where("component <> leader.component").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+    apart = lambda leader: (leader.component != F.col("component")) & _alike(F.col("n"), leader.n, percent)
+    led = open_lists.join(leaders, "posting").select("id", F.explode(F.filter("leaders", apart)).alias("leader"))
+    return led.select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,18 +164,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     matches = needed_matches(percent / 100)
     # who matches in that many coordinates matches in one of the first ones
     first = F.slice("coordinates", 1, COORDINATES - matches + 1)
-    postings = classes.select("id", F.posexplode(first).alias("place", "value")).select("id", F.xxhash64("place", "value").alias("posting"))
+    postings = classes.select("id", "n", F.posexplode(first).alias("place", "value")).select("id", "n", F.xxhash64("place", "value").alias("posting"))
     lengths = postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
     postings = postings.join(lengths, "posting").checkpoint()
     central = postings.groupBy("id").agg(F.sum("length").alias("weight"))
     labels = central.select("id", F.col("id").alias("component")).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        side = lambda name: classes.select(F.col("id").alias(name), F.struct("n", "coordinates").alias(f"of_{name}"))
-        equal = F.size(F.filter(F.zip_with("of_a.coordinates", "of_b.coordinates", lambda x, y: x == y), lambda same: same))
-        near = F.least("of_a.n", "of_b.n") * 100 >= F.greatest("of_a.n", "of_b.n") * percent
+        side = lambda name: classes.select(F.col("id").alias(name), F.col("coordinates").alias(f"of_{name}"))
+        equal = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(near & (equal >= matches)).select("a", "b").checkpoint()
+        pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(equal >= matches).select("a", "b").checkpoint()
         return _confirmed(pairs, docs, width, percent).checkpoint()
 
     rounds = 0
@@ -177,14 +184,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         open_lists = held.join(mixed.select("posting"), "posting", "left_semi")
         if rounds == 0:
             # the document whose values most others share is likely the one that the others were made from
-            pairs = _led(open_lists.join(central, "id"), [-F.col("weight")])
+            pairs = _led(open_lists.join(central, "id"), [-F.col("weight")], percent)
         else:
             order = [F.xxhash64("id", F.lit(rounds * LEADERS + i)) for i in range(LEADERS)]
-            pairs = _led(open_lists.where(F.col("length") > SHORT_LIST), order)
+            pairs = _led(open_lists.where(F.col("length") > SHORT_LIST), order, percent)
             if rounds == 1:
-                short = open_lists.where(F.col("length") <= SHORT_LIST).select("posting", "id", "component")
-                other = short.select("posting", F.col("id").alias("b"), F.col("component").alias("cb"))
-                pairs = pairs.union(short.join(other, "posting").where("component < cb").select(F.col("id").alias("a"), "b"))
+                short = open_lists.where(F.col("length") <= SHORT_LIST).select("posting", "id", "n", "component")
+                other = short.select("posting", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+                cross = short.join(other, "posting").where(F.expr("component < cb") & _alike(F.col("n"), F.col("nb"), percent))
+                pairs = pairs.union(cross.select(F.col("id").alias("a"), "b"))
         links = linked(pairs)
         found = not links.isEmpty()
         if found:
