@@ -17,6 +17,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from mapfold.plans import flows, graphs, meshes, netlog, readings
+from mapfold.session import job_session
 from mapfold.sources.database import Database
 from mapfold.sources.files import write_files
 
@@ -53,11 +54,7 @@ def main(argv: list[str] | None = None) -> None:
         props = {k: v for k, v in (("driver", args.db_driver), ("user", args.db_user),
                                    ("password", args.db_password)) if v}
         kwargs["db"] = Database(args.db_url, props)
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        from mapfold.session import local_session
-
-        spark = local_session()
+    spark = SparkSession.getActiveSession() or job_session()
     write_files(job(spark, args.data_dir, **kwargs), args.output_dir)
     print(f"{args.job}: {spark.read.parquet(args.output_dir).count()} rows written to {args.output_dir}")
 

@@ -91,12 +91,12 @@ def list_triangles(edges: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
     return graph.list_triangles(graph.clean_edges(edges, u, v))
 
 
-def color_triangles(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def color_triangles(triangles: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``a, b, c, color`` for clean triangles ``a < b < c``."""
     return coloring.color_triangles(triangles, max_rounds=max_rounds)
 
 
-def color_corners(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def color_corners(triangles: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``id, color`` for the corners of clean triangles."""
     return coloring.color_corners(triangles, max_rounds=max_rounds)
 

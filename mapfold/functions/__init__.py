@@ -2,7 +2,6 @@
 
 from mapfold.functions.addresses import (
     IPV4,
-    LEADING_PAIR,
     LEADING_PAIR_TEXT,
     OCTET,
     WHITESPACE,
@@ -15,7 +14,6 @@ from mapfold.functions.calendar import utc_day, utc_hour_start
 
 __all__ = [
     "IPV4",
-    "LEADING_PAIR",
     "LEADING_PAIR_TEXT",
     "NUMBER",
     "OCTET",

@@ -26,10 +26,7 @@ OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 # A whole dotted IPv4 address.
 IPV4 = f"{OCTET}(?:\\.{OCTET}){{3}}"
 
-# The first two fields of a line, both IPv4; group 1 is the source, group 2 the destination.
-LEADING_PAIR = f"^{WHITESPACE}*({IPV4}){WHITESPACE}+({IPV4})(?:{WHITESPACE}|\\z)"
-
-# The same rule with both addresses and the white space between them in one group.
+# The first two fields of a line, both IPv4, and the white space between them in group 1.
 LEADING_PAIR_TEXT = f"^{WHITESPACE}*({IPV4}{WHITESPACE}+{IPV4})(?:{WHITESPACE}|\\z)"
 
 
@@ -50,6 +47,14 @@ def leading_pair(line: Column | str) -> tuple[Column, Column]:
     return F.get(parts, 0), F.get(parts, 1)
 
 
+def leading_pair_text(line: Column | str) -> Column:
+    """An array with the two addresses of an accepted line as they stand there, empty for a rejected one.
+
+    Exploding it filters and extracts with a single match of the expression.
+    """
+    return F.regexp_extract_all(_col(line), F.lit(LEADING_PAIR_TEXT), F.lit(1))
+
+
 def is_ipv4(text: Column | str) -> Column:
     """True when the whole text is one dotted IPv4 address (NULL stays NULL)."""
     return _col(text).rlike(f"^{IPV4}\\z")

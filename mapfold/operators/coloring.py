@@ -20,8 +20,9 @@ The newly colored items of each round are checkpointed to the session's
 checkpoint folder (``spark.checkpoint.dir``, shared storage on a cluster); the
 group state is cached and checkpointed every few rounds. That cuts the
 lineage, so the work of a lost executor is recovered from shared storage by
-replaying at most a few rounds. Reaching ``max_rounds`` raises instead of returning a partial
-coloring.
+replaying at most a few rounds. Every round colors at least one item. If items stay
+without a color, or more than ``max_rounds`` rounds are needed, the coloring
+raises instead of returning a part.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mapfold.operators.graph import triangle_sides
-from mapfold.operators.mesh import corner_color_classes
+from mapfold.operators.mesh import corner_color_classes, distinct_triangles
 from mapfold.operators.ranking import positions_within_groups
 from mapfold.session import checkpoint_root
 
@@ -62,7 +63,7 @@ def _materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
 def greedy_coloring(
     items: DataFrame,
     members: DataFrame,
-    max_rounds: int = 1000,
+    max_rounds: int | None = None,
     partitions: int | None = None,
     checkpoint_every: int = 4,
 ) -> DataFrame:
@@ -93,12 +94,13 @@ def greedy_coloring(
     first = items.select("item").join(waiting, "item", "left_anti").select("item", F.lit(0).alias("color"))
     frontier, size = _materialize_counted(first)
     done = [frontier]
+    colored_items = size
     groups = None
     rounds = 0
     no_colors = F.array().cast("array<int>")
     while size > 0:
         rounds += 1
-        if rounds > max_rounds:
+        if max_rounds is not None and rounds > max_rounds:
             raise ColoringIncomplete(f"coloring needs more than {max_rounds} rounds")
         # The groups of the newly colored items: one more colored member each, and its color.
         touched = (
@@ -144,43 +146,35 @@ def greedy_coloring(
         colored = outcome.where("ready").select("item", smallest_free_color(F.col("used")).alias("color"))
         frontier, size = _materialize_counted(colored)
         done.append(frontier)
+        colored_items += size
         if previous is not None and previous.is_cached:
             previous.unpersist()
     by_item.unpersist()
     by_slot.unpersist()
     if groups is not None and groups.is_cached:
         groups.unpersist()
+    total = items.count()
+    if colored_items != total:
+        raise ColoringIncomplete(f"{total - colored_items} of {total} items have no color; is an item or membership listed twice?")
     result = done[0]
     for part in done[1:]:
         result = result.unionByName(part)
     return result
 
 
-def check_coloring(colors: DataFrame, members: DataFrame) -> DataFrame:
-    """Conflicting pairs that share a color, found per group (empty when the coloring is proper).
-
-    Rows are ``group, color, items``: a group in which ``items`` > 1 members
-    hold the same color.
-    """
-    return (
-        members.select("item", "group")
-        .join(colors, "item")
-        .groupBy("group", "color")
-        .agg(F.count(F.lit(1)).alias("items"))
-        .where(F.col("items") > 1)
-    )
-
-
 def triangle_key(a: Column, b: Column, c: Column) -> Column:
     """The coloring key of a triangle, ``'a-b-c'`` with the ids in decimal."""
     return F.concat_ws("-", a.cast("string"), b.cast("string"), c.cast("string"))
 
 
-def color_triangles(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``a, b, c, color``: triangles sharing a side never share a color."""
+def color_triangles(triangles: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``a, b, c, color``: triangles sharing a side never share a color.
+
+    Triangles may come in any orientation; repeated and broken ones are dropped.
+    """
     # The triangles feed the items, the memberships and the final join: compute them once.
     tri = _materialize(
-        triangles.select("a", "b", "c").withColumn("key", triangle_key(F.col("a"), F.col("b"), F.col("c")))
+        distinct_triangles(triangles).withColumn("key", triangle_key(F.col("a"), F.col("b"), F.col("c")))
     )
     items = tri.select(F.col("key").alias("item"), "key")
     sides = triangle_sides(tri, keep=("key",)).select(
@@ -190,9 +184,9 @@ def color_triangles(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return tri.join(colors, tri["key"] == colors["item"]).select("a", "b", "c", "color")
 
 
-def color_corners(triangles: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``id, color``: the corners of every triangle get three different colors."""
-    tri = _materialize(triangles.select("a", "b", "c")).withColumn("tri", F.struct("a", "b", "c"))
+def color_corners(triangles: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``id, color``: the corners of every triangle get three different colors; see ``color_triangles`` for the input."""
+    tri = _materialize(distinct_triangles(triangles)).withColumn("tri", F.struct("a", "b", "c"))
     members = tri.select(F.explode(F.array("a", "b", "c")).alias("item"), F.col("tri").alias("group"))
     items = members.select("item").distinct().select("item", F.col("item").cast("string").alias("key"))
     colors = greedy_coloring(items, members, max_rounds=max_rounds)

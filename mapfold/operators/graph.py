@@ -29,16 +29,20 @@ def clean_edges(raw: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """``vertex, degree`` for every vertex on a clean edge."""
-    ends = edges.select(F.col("u").alias("vertex")).unionAll(edges.select(F.col("v").alias("vertex")))
+    ends = edges.select(F.explode(F.array("u", "v")).alias("vertex"))
     return ends.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree"))
 
 
 def oriented_edges(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
-    """``src, dst``: each clean edge pointed from lower to higher ``(degree, id)`` rank."""
+    """``src, dst``: each clean edge pointed from lower to higher ``(degree, id)`` rank.
+
+    The null-safe joins keep the degrees' own partitioning from being used as it is:
+    both sides are shuffled, and adaptive execution can then split a hub's edges.
+    """
     degrees = vertex_degrees(edges) if degrees is None else degrees
-    du = degrees.select(F.col("vertex").alias("u"), F.col("degree").alias("du"))
-    dv = degrees.select(F.col("vertex").alias("v"), F.col("degree").alias("dv"))
-    ranked = edges.join(du, "u").join(dv, "v")
+    du = degrees.select(F.col("vertex").alias("at_u"), F.col("degree").alias("du"))
+    dv = degrees.select(F.col("vertex").alias("at_v"), F.col("degree").alias("dv"))
+    ranked = edges.join(du, F.col("u").eqNullSafe(F.col("at_u"))).join(dv, F.col("v").eqNullSafe(F.col("at_v")))
     u_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
     return ranked.select(
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),

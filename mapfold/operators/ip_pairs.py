@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from mapfold.functions.addresses import leading_pair
+from mapfold.functions.addresses import WHITESPACE, leading_pair, leading_pair_text
 from mapfold.functions.calendar import utc_day
 
 
 def extract_ip_pairs(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per accepted line: the kept columns plus ``src_ip`` and ``dst_ip``."""
-    src, dst = leading_pair(line)
-    return (
-        lines.select(*keep, src.alias("src_ip"), dst.alias("dst_ip"))
-        .where(F.col("src_ip").isNotNull())
-    )
+    found = lines.select(*keep, F.explode(leading_pair_text(line)).alias("_pair"))
+    pair = F.split("_pair", f"{WHITESPACE}+")
+    return found.select(*keep, pair[0].alias("src_ip"), pair[1].alias("dst_ip"))
 
 
 def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from mapfold.operators import graph, ip_pairs
-from mapfold.session import scratch_path
+from mapfold.session import job_session, scratch_path
 from mapfold.sources import files, versioned
 
 LOG = "netlog_lines"
@@ -156,14 +156,12 @@ def merge_pair_counts(lines: DataFrame, table_dir: str, batch_id: str) -> DataFr
 
 def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m mapfold.plans.netlog INPUT OUTPUT`` runs the pair-count job."""
-    from mapfold.session import local_session
-
     parser = argparse.ArgumentParser(description="Count directed address pairs in raw log lines.")
     parser.add_argument("input", help="Parquet table or folder of raw log lines with a 'line' column")
     parser.add_argument("output", help="folder for counts/ and rejected/")
     parser.add_argument("--text", action="store_true", help="the input is plain text files, one line each")
     args = parser.parse_args(argv)
-    spark = SparkSession.getActiveSession() or local_session()
+    spark = SparkSession.getActiveSession() or job_session()
     if args.text:
         result = count_text_log_pairs(spark, args.input, args.output)
     else:

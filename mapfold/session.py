@@ -30,6 +30,17 @@ def local_session(app_name: str = "mapfold", cores: str = "*", shuffle_partition
     )
 
 
+def job_session(app_name: str = "mapfold") -> SparkSession:
+    """The session of a job started from a command line.
+
+    It runs where the launcher says (``spark-submit --master ...``), and in this
+    process only if nothing else is set.
+    """
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # ISO-8601 UTC with microseconds, e.g. 2026-03-04T10:22:31.123456Z.
@@ -27,13 +28,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_records(spark: SparkSession, path: str, format: str = "parquet", schema: StructType | str | None = None,
                  **options: str) -> DataFrame:
-    """Loads text lines, delimited records or Parquet; text formats need ``schema``."""
+    """Loads text lines, delimited records or Parquet; text formats need ``schema``.
+
+    A delimited record that does not fit the schema fails the load, whichever columns are used.
+    """
+    if format == "csv":
+        options = {"mode": "FAILFAST", "enforceSchema": "false"} | options
     reader = spark.read.options(**options)
     if format in ("csv", "text", "json") and schema is None:
         raise ValueError(f"reading {format} needs a declared schema")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.format(format).load(path)
+    loaded = reader.format(format).load(path)
+    return _every_column_parsed(loaded) if format == "csv" and options["mode"].upper() == "FAILFAST" else loaded
+
+
+def _every_column_parsed(df: DataFrame) -> DataFrame:
+    """The same rows behind a condition that always holds but needs every column.
+
+    Spark parses only the columns in use, so a bad value in another one would go unnoticed.
+    """
+    return df.where(F.xxhash64(*df.columns) >= F.lit(-(2**63)))
 
 
 def text_schema(column: str = "line") -> StructType:
@@ -62,7 +77,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, hea
     The header line, when present, must name the declared columns in order.
     Empty fields are NULL.
     """
-    return (
+    return _every_column_parsed(
         spark.read.schema(schema)
         .option("header", str(header).lower())
         .option("enforceSchema", "false")

@@ -35,11 +35,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _has_epochs(spark: SparkSession, path: str) -> bool:
+def _epochs(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of every micro-batch that is written in full; Spark's last file in it is ``_SUCCESS``."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return False
-    return any(st.getPath().getName().startswith("epoch=") for st in fs.listStatus(p))
+        return {}
+    folders = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith("epoch=")]
+    return {int(f.getName().removeprefix("epoch=")): f.toString() for f in folders if fs.exists(f.suffix("/_SUCCESS"))}
 
 
 def _snapshot(spark: SparkSession, path: str) -> tuple[str, int] | None:
@@ -65,13 +67,11 @@ def _fold(spark: SparkSession, path: str, keys: Sequence[str], schema: StructTyp
     snap = _snapshot(spark, path)
     if snap is not None:
         parts.append(spark.read.schema(schema).parquet(snap[0]).withColumn("epoch", F.lit(snap[1]).cast("long")))
-    if _has_epochs(spark, path):
-        changes = spark.read.parquet(path).withColumn("epoch", F.col("epoch").cast("long"))
-        if snap is not None:
-            changes = changes.where(F.col("epoch") > snap[1])
-        if upto is not None:
-            changes = changes.where(F.col("epoch") <= upto)
-        parts.append(changes.select(*schema.fieldNames(), "epoch"))
+    after = -1 if snap is None else snap[1]
+    folders = [f for epoch, f in sorted(_epochs(spark, path).items()) if epoch > after and (upto is None or epoch <= upto)]
+    if folders:
+        changes = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        parts.append(changes.select(*schema.fieldNames(), F.col("epoch").cast("long").alias("epoch")))
     if not parts:
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -94,12 +94,13 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructT
     """Folds the published micro-batches into a snapshot that later reads start from.
 
     Safe while the stream keeps publishing: the snapshot covers the
-    micro-batches up to the newest one present when it starts. Returns that
+    micro-batches up to the newest one that is complete when it starts. Returns that
     micro-batch id (None when nothing is published). Nothing is deleted.
     """
-    if not _has_epochs(spark, path):
+    epochs = _epochs(spark, path)
+    if not epochs:
         return None
-    upto = int(spark.read.parquet(path).agg(F.max("epoch")).first()[0])
+    upto = max(epochs)
     snap = _snapshot(spark, path)
     if snap is not None and snap[1] >= upto:
         return snap[1]

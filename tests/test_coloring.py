@@ -116,3 +116,12 @@ def test_round_limit_raises(spark):
     df = spark.createDataFrame(triangles, "a long, b long, c long")
     with pytest.raises(coloring.ColoringIncomplete):
         coloring.color_triangles(df, max_rounds=2).collect()
+
+
+def test_uncleaned_triangles_are_colored_once_each(spark):
+    rows = [(1, 2, 3), (1, 2, 3), (4, 3, 2), (3, 1, 2), (5, 5, 1), (None, 1, 2)]
+    df = spark.createDataFrame(rows, "a long, b long, c long")
+    colors = {(r.a, r.b, r.c): r.color for r in coloring.color_triangles(df).collect()}
+    assert set(colors) == {(1, 2, 3), (2, 3, 4)} and len(set(colors.values())) == 2
+    corners = {r.id: r.color for r in coloring.color_corners(df).collect()}
+    assert set(corners) == {1, 2, 3, 4} and all(len({corners[v] for v in t}) == 3 for t in colors)

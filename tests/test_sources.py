@@ -90,3 +90,23 @@ def test_write_files_refuses_to_replace(spark):
         files.write_files(df, path)
     files.write_files(df.where(F.col("id") > 0), path, mode="overwrite")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_a_bad_value_fails_the_load_whatever_is_read(spark):
+    path = scratch_path(spark, "one-bad-value")
+    # Made up: a good header and a word where a number belongs.
+    spark.createDataFrame([("id,name\n1,a\nNOTANUMBER,b",)], "value string").coalesce(1).write.text(path)
+    for load in (files.read_delimited(spark, path, "id long, name string"), files.read_records(spark, path, "csv", "id long, name string", header="true")):
+        for use in (lambda df: df.count(), lambda df: df.select("name").collect()):
+            with pytest.raises(Exception, match="MALFORMED|NOTANUMBER"):
+                use(load)
+
+
+def test_new_readings_merge_into_a_stored_table_with_a_schema(spark):
+    db = database.embedded_database(spark)
+    rows = lambda *values: spark.createDataFrame([("s", "m", v) for v in values], "station_id string, metric string, value string")
+    readings.store_means(rows("1", "2"), db, "APP.stored")
+    assert database.table_exists(spark, db, "app.stored")
+    assert readings.merge_means(rows("6"), db, "APP.stored", "b1")
+    assert readings.merge_means(rows("7"), db, "APP.stored", "b2")
+    assert [(r.n, r.mean) for r in readings.read_stored_means(spark, db, "APP.stored").collect()] == [(4, 4.0)]

@@ -104,3 +104,28 @@ def test_compaction_keeps_the_published_table(spark):
     compact(spark, f"{out}/counts", keys, jobs.PAIR_COUNT_SCHEMA)
     again = {(r.src_ip, r.dst_ip): r.n for r in jobs.published_pair_counts(spark, out).collect()}
     assert again == got
+
+
+def test_two_streams_feed_one_table(spark):
+    db = database.embedded_database(spark)
+    for n in (1, 2):
+        src, ckpt = scratch_path(spark, "src"), scratch_path(spark, "ckpt")
+        _deliver(spark, src, [(n, "s", "m", str(n), T0, T0)], jobs.READING_SCHEMA)
+        for _ in range(2):
+            _run([jobs.start_mean_upsert_stream(spark, src, db, "two_streams", ckpt, trigger={"availableNow": True})])
+    assert [(r.n, r.mean) for r in read_stored_means(spark, db, "two_streams").collect()] == [(2, 1.5)]
+
+
+def test_a_half_written_micro_batch_is_not_read(spark):
+    from mapfold.streaming.publish import compact, publish_changes, read_latest
+
+    path = scratch_path(spark, "published")
+    schema = spark.createDataFrame([], "k string, n long").schema
+    batch = lambda n: spark.createDataFrame([("a", n)], schema)
+    batch(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/epoch={0:012d}")
+    assert read_latest(spark, path, ["k"], schema).count() == 0 and compact(spark, path, ["k"], schema) is None
+    publish_changes(path)(batch(1), 0)
+    batch(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/epoch={1:012d}")
+    assert compact(spark, path, ["k"], schema) == 0
+    publish_changes(path)(batch(5), 1)
+    assert [r.n for r in read_latest(spark, path, ["k"], schema).collect()] == [5]
