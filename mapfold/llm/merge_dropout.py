@@ -53,7 +53,7 @@ class MergeCoder:
     cut in another way, and the same input always gives the same ids.
     """
 
-    def __init__(self, pieces: list[tuple[str, float]], dropout: float, seed: int, variants: int, max_words: int = 400_000) -> None:
+    def __init__(self, pieces: list[tuple[str, float]], dropout: float, seed: int, variants: int, max_words: int = 1_200_000) -> None:
         if not 0 <= dropout <= 1 or variants < 1:
             raise ValueError("dropout must be from 0 to 1 and variants at least 1")
         self.seed, self.max_words = seed, max_words
