@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash signatures in an inverted index.
 
 Each document's set of word shingles gives a signature of some coordinates.
-Documents are posted under every coordinate and its value; two that collide in
-enough coordinates are candidates, and the full sets decide. Documents with
+Documents are posted under every coordinate and its value; two that meet there and
+collide in enough of the minima behind the coordinates are candidates, and the full sets decide. Documents with
 equal sets are one class from the start. In a posting list, documents are
 compared with a few leading ones instead of each with each: what is linked to
 the same leader needs no further comparison, so a group of any size costs a few
@@ -40,39 +40,43 @@ _FACTOR = _rng.integers(0, 2**64, (COORDINATES * MINIMA, 1), dtype=np.uint64) |
 _JOIN = _rng.integers(0, 2**64, MINIMA, dtype=np.uint64) | np.uint64(1)
 
 
-def needed_matches(similarity: float) -> int:
-    """The most equal coordinates that all but MISSED of the pairs of this similarity have."""
-    p, missed = similarity**MINIMA, 0.0
-    for n in range(COORDINATES):
-        missed += comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)
-        if missed > MISSED:
+def needed_matches(p: float, total: int, missed: float = MISSED) -> int:
+    """The most of ``total`` values that all but a share ``missed`` of pairs have in common, if each is equal with chance ``p``."""
+    below = 0.0
+    for n in range(total):
+        below += comb(total, n) * p**n * (1 - p) ** (total - n)
+        if below > missed:
             return max(1, n)
-    return COORDINATES
+    return total
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Coordinates of a set of hashed shingles."""
+def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Coordinates of a set of hashed shingles, and one byte of each minimum that they are made of."""
     lowest = np.full(len(_FLIP), np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 4096):
         lowest = np.minimum(lowest, ((shingles[i : i + 4096] ^ _FLIP) * _FACTOR).min(1))
-    return mix((mix(lowest).reshape(-1, MINIMA) * _JOIN).sum(1, dtype=np.uint64)).view(np.int64)
+    lowest = mix(lowest)
+    return mix((lowest.reshape(-1, MINIMA) * _JOIN).sum(1, dtype=np.uint64)).view(np.int64), lowest.astype(np.uint8).view(np.int8)
 
 
 def _signed(docs: DataFrame, width: int) -> DataFrame:
-    """``id, n, digest, coordinates`` of documents ``id, text``; without words the last two are NULL."""
+    """``id, n, digest, coordinates, minima`` of documents ``id, text``; without words the last three are NULL."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, found = [], [], []
+            sizes, digests, found, minima = [], [], [], []
             for s in shingle_sets(batch[1], width):
                 sizes.append(len(s))
                 # two sums of differently mixed hashes tell sets apart with 128 bits
                 digests.append(np.array([mix(s ^ f).sum(dtype=np.uint64) for f in _FLIP[:2, 0]]).tobytes() if len(s) else None)
-                found.append(signature(s).tolist() if len(s) else None)
-            arrays = [batch[0], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, names=["id", "n", "digest", "coordinates"])
+                places, lowest = signature(s) if len(s) else (None, None)
+                found.append(places)
+                minima.append(lowest)
+            arrays = [batch[0], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
+            arrays += [pa.array(found, pa.list_(pa.int64())), pa.array(minima, pa.list_(pa.int8()))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["id", "n", "digest", "coordinates", "minima"])
 
-    return docs.mapInArrow(sign, "id long, n long, digest binary, coordinates array<long>")
+    return docs.mapInArrow(sign, "id long, n long, digest binary, coordinates array<long>, minima array<tinyint>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -131,17 +135,29 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _led(open_lists: DataFrame, order: list, percent: int) -> DataFrame:
+def _collisions(a: Column | str, b: Column | str) -> Column:
+    """In how many values two signatures are equal."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+
+
+def _led(open_lists: DataFrame, order: list, percent: int, matches: int = 0) -> DataFrame:
     """Pairs of each document with the leaders of its lists: those that come first in each of the orders.
 
-    Sets whose sizes differ by more than their likeness allows are not paired.
+    Sets whose sizes differ by more than their likeness allows are not paired. With
+    ``matches``, the lists hold ``minima``, and fewer collisions make no pair either:
+    documents that have just one common passage would meet in every round.
     """
-    leaders = open_lists.groupBy("posting").agg(
-        F.array(*[F.min(F.struct(o.alias("o"), F.col("id"), F.col("n"), F.col("component"))) for o in order]).alias("leaders")
-    )
-    apart = lambda leader: (leader.component != F.col("component")) & _alike(F.col("n"), leader.n, percent)
-    led = open_lists.join(leaders, "posting").select("id", F.explode(F.filter("leaders", apart)).alias("leader"))
-    return led.select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+    known = ["id", "n", "component", *(["minima"] if matches else [])]
+    leaders = open_lists.groupBy("posting").agg(F.array(*[F.min(F.struct(o.alias("o"), *known)) for o in order]).alias("leaders"))
+
+    def apart(leader: Column) -> Column:
+        fits = (leader.component != F.col("component")) & _alike(F.col("n"), leader.n, percent)
+        return fits & (_collisions("minima", leader.minima) >= matches) if matches else fits
+
+    led = open_lists.join(leaders, "posting").select("id", F.transform(F.filter("leaders", apart), lambda leader: leader.id).alias("by"))
+    # a document often meets the same leader in several lists
+    led = led.where(F.size("by") > 0).groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("by"))).alias("by"))
+    return led.select(F.explode("by").alias("a"), F.col("id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,10 +176,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = _signed(docs, width).checkpoint()
     usable = signed.where("id is not null and digest is not null")
-    classes = usable.groupBy("digest").agg(F.min(F.struct("id", "n", "coordinates")).alias("head")).select("digest", "head.*").checkpoint()
-    matches = needed_matches(percent / 100)
+    classes = usable.groupBy("digest").agg(F.min(F.struct("id", "n", "coordinates", "minima")).alias("head")).select("digest", "head.*").checkpoint()
     # who matches in that many coordinates matches in one of the first ones
-    first = F.slice("coordinates", 1, COORDINATES - matches + 1)
+    first = F.slice("coordinates", 1, COORDINATES - needed_matches((percent / 100) ** MINIMA, COORDINATES) + 1)
+    # single minima tell likely links from documents that have some passages in common
+    matches = needed_matches(percent / 100, COORDINATES * MINIMA, MISSED / 10)
     postings = classes.select("id", "n", F.posexplode(first).alias("place", "value")).select("id", "n", F.xxhash64("place", "value").alias("posting"))
     lengths = postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
     postings = postings.join(lengths, "posting").checkpoint()
@@ -171,10 +188,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     labels = central.select("id", F.col("id").alias("component")).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        side = lambda name: classes.select(F.col("id").alias(name), F.col("coordinates").alias(f"of_{name}"))
-        equal = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
+        side = lambda name: classes.select(F.col("id").alias(name), F.col("minima").alias(f"of_{name}"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(equal >= matches).select("a", "b").checkpoint()
+        pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(_collisions("of_a", "of_b") >= matches).select("a", "b").checkpoint()
         return _confirmed(pairs, docs, width, percent).checkpoint()
 
     rounds = 0
@@ -187,7 +203,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
             pairs = _led(open_lists.join(central, "id"), [-F.col("weight")], percent)
         else:
             order = [F.xxhash64("id", F.lit(rounds * LEADERS + i)) for i in range(LEADERS)]
-            pairs = _led(open_lists.where(F.col("length") > SHORT_LIST), order, percent)
+            long = open_lists.where(F.col("length") > SHORT_LIST).join(classes.select("id", "minima"), "id")
+            pairs = _led(long, order, percent, matches)
             if rounds == 1:
                 short = open_lists.where(F.col("length") <= SHORT_LIST).select("posting", "id", "n", "component")
                 other = short.select("posting", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
