@@ -34,6 +34,33 @@ def split_log_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...]
     return extract_ip_pairs(lines, line, keep), rejected_lines(lines, line)
 
 
+def missing_numbers(lines: DataFrame, source: str = "collector", number: str = "seq", block: int = 1 << 20) -> DataFrame:
+    """``source, first_seq, last_seq, lines``: the runs of numbers between a source's smallest and largest that never arrived.
+
+    Neighbors are compared within blocks of numbers, so that a source with
+    most of the lines is shared among many tasks; the gaps between the blocks
+    come from the ends of each block.
+    """
+    rows = lines.select(source, F.col(number).alias("_at"), F.floor(F.col(number) / block).alias("_block"))
+    inside = rows.select(source, "_at", F.lead("_at").over(Window.partitionBy(source, "_block").orderBy("_at")).alias("_next"))
+    ends = rows.groupBy(source, "_block").agg(F.min("_at").alias("_low"), F.max("_at").alias("_at"))
+    between = ends.select(source, "_at", F.lead("_low").over(Window.partitionBy(source).orderBy("_block")).alias("_next"))
+    gaps = inside.union(between).where(F.col("_next") - F.col("_at") > 1)
+    return gaps.select(
+        source,
+        (F.col("_at") + 1).alias("first_seq"),
+        (F.col("_next") - 1).alias("last_seq"),
+        (F.col("_next") - F.col("_at") - 1).alias("lines"),
+    )
+
+
+def compare_counts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``src_ip, dst_ip, left_n, right_n, difference`` of two tables of pair counts; a pair missing on one side counts 0 there."""
+    n = lambda side: F.coalesce(f"{side}_n", F.lit(0)).cast("long")
+    both = left.withColumnRenamed("n", "left_n").join(right.withColumnRenamed("n", "right_n"), ["src_ip", "dst_ip"], "full")
+    return both.select("src_ip", "dst_ip", n("left").alias("left_n"), n("right").alias("right_n"), (n("left") - n("right")).alias("difference"))
+
+
 def count_pairs(pairs: DataFrame, src: str = "src_ip", dst: str = "dst_ip") -> DataFrame:
     """``src_ip, dst_ip, n``: rows per directed pair; rows with a NULL address are left out."""
     return (

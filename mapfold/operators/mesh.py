@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapfold.operators.components import merge_components
 from mapfold.operators.graph import triangle_sides
 
 
@@ -56,6 +57,26 @@ def overshared_sides(triangles: DataFrame, limit: int = 2) -> DataFrame:
     )
 
 
+def surface_pieces(faces: DataFrame) -> DataFrame:
+    """``mesh_id, piece, faces``: the pieces of each mesh whose faces hang together through shared sides.
+
+    ``piece`` is the smallest face id in the piece and ``faces`` its number of distinct
+    triangles. However many faces lie on a side, each is linked only to the one with the smallest id.
+    """
+    key = ["mesh_id", "a", "b", "c"]
+    triangles = _kept_faces(faces.select("face_id", *key)).groupBy(*key).agg(F.min("face_id").alias("id")).checkpoint()
+    sides = triangle_sides(triangles, keep=("mesh_id", "id"))
+    first = sides.groupBy("mesh_id", "u", "v").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = sides.join(first, ["mesh_id", "u", "v"]).select("a", F.col("id").alias("b"))
+    pieces = merge_components(triangles.select("id", F.col("id").alias("component")), links)
+    return (
+        triangles.select("id", "mesh_id")
+        .join(pieces, "id")
+        .groupBy("mesh_id", F.col("component").alias("piece"))
+        .agg(F.count(F.lit(1)).alias("faces"))
+    )
+
+
 def corner_color_classes(triangles: DataFrame, colors: DataFrame, id_col: str = "vertex_id") -> DataFrame:
     """``a, b, c, n_colors``: how many distinct colors the three corners show.
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapfold.operators import coloring, mesh
 from mapfold.plans.graphs import color_and_check_corners
-from mapfold.session import scratch_path
+from mapfold.session import checkpoint_root, scratch_path
 from mapfold.sources import files
 
 FACES = "mesh_faces"
+SCANS = "scan_faces"
 PAINT = "vertex_colors"
 
 
@@ -27,6 +28,12 @@ def mesh_overshared_sides(spark: SparkSession, base: str) -> DataFrame:
     return mesh.overshared_sides(mesh.distinct_triangles(_faces(spark, base)))
 
 
+def mesh_components(spark: SparkSession, base: str) -> DataFrame:
+    """Connected surface pieces of each scanned mesh, to spot split meshes and stray pieces."""
+    checkpoint_root(spark)
+    return mesh.surface_pieces(files.read_table(spark, base, SCANS))
+
+
 def mesh_face_classes(spark: SparkSession, base: str) -> DataFrame:
     """For every triangle, how many distinct paint colors its corners show."""
     triangles = mesh.distinct_triangles(_faces(spark, base))

@@ -18,6 +18,7 @@ from mapfold.session import job_session, scratch_path
 from mapfold.sources import files, versioned
 
 LOG = "netlog_lines"
+NUMBERED_LOG = "netlog_numbered"
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -135,6 +136,30 @@ def ip_pair_count_job(spark: SparkSession, base: str, output_dir: str | None = N
     return count_log_pairs(lines, f"{out}/counts", f"{out}/rejected")
 
 
+def numbered_log_pair_count_job(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Directed pair counts of a log with numbered lines; a line that was sent again counts once.
+
+    Rejected lines are set aside once each. Copies of a line are equal, so
+    they are dropped after parsing, when only the number and the addresses are left to shuffle.
+    """
+    out = (output_dir or scratch_path(spark, "numbered-pair-count-job")).rstrip("/")
+    accepted, rejected = ip_pairs.split_log_lines(files.read_table(spark, base, NUMBERED_LOG), keep=("seq",))
+    files.write_files(rejected.dropDuplicates(["seq"]), f"{out}/rejected")
+    files.write_files(ip_pairs.count_pairs(accepted.dropDuplicates(["seq"])), f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")
+
+
+def missing_log_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of line numbers that never arrived from each collector, to request them again."""
+    return ip_pairs.missing_numbers(files.read_table(spark, base, NUMBERED_LOG))
+
+
+def reconcile_stream(lines: DataFrame, published: DataFrame) -> DataFrame:
+    """Counts that a stream has published beside those of a batch run over the same lines: ``src_ip, dst_ip, stream_n, batch_n, difference``."""
+    batch = ip_pairs.count_pairs(ip_pairs.extract_ip_pairs(lines))
+    return ip_pairs.compare_counts(published, batch).withColumnsRenamed({"left_n": "stream_n", "right_n": "batch_n"})
+
+
 def count_text_log_pairs(spark: SparkSession, text_dir: str, output_dir: str) -> DataFrame:
     """The pair-count job on a log stored as plain text files (LF line ends)."""
     out = output_dir.rstrip("/")

@@ -156,3 +156,15 @@ def test_address_rule_matches_plain_python(spark, parts):
         assert got.get(i) == want, repr(line)
         if want:
             ipaddress.IPv4Address(want[0])
+
+
+def test_missing_numbers_within_and_between_blocks(spark):
+    rows = [("x", n) for n in (1, 2, 2, 5, 9, 10, 31, 32)] + [("y", 7), ("y", 7)]
+    gaps = ip_pairs.missing_numbers(spark.createDataFrame(rows, "collector string, seq long"), block=10)
+    assert sorted(tuple(r) for r in gaps.collect()) == [("x", 3, 4, 2), ("x", 6, 8, 3), ("x", 11, 30, 20)]
+
+
+def test_compare_counts_keeps_pairs_of_either_side(spark):
+    counts = lambda *rows: spark.createDataFrame(rows, "src_ip string, dst_ip string, n long")
+    got = ip_pairs.compare_counts(counts(("a", "b", 2), ("a", "c", 1)), counts(("a", "b", 3), ("d", "c", 4)))
+    assert sorted(tuple(r) for r in got.collect()) == [("a", "b", 2, 3, -1), ("a", "c", 1, 0, 1), ("d", "c", 0, 4, -4)]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from mapfold.operators import mesh
+from mapfold.plans import meshes
 
 
 def test_clean_faces_merges_rotations_and_drops_broken(spark):
@@ -29,3 +32,45 @@ def test_corner_color_classes(spark):
     paint = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1), (8, None)], "vertex_id long, color int")
     got = {(r.a, r.b, r.c): r.n_colors for r in mesh.corner_color_classes(tri, paint).collect()}
     assert got == {(1, 2, 3): 1, (2, 3, 4): 2, (3, 4, 9): None, (3, 4, 8): None}
+
+
+def _pieces(rows) -> set[tuple[int, int, int]]:
+    """``mesh_id, piece, faces`` by plain union-find."""
+    smallest: dict[tuple, int] = {}
+    for r in rows:
+        corners = {r.a, r.b, r.c}
+        if None not in corners and len(corners) == 3:
+            face = (r.mesh_id, *sorted(corners))
+            smallest[face] = min(smallest.get(face, r.face_id), r.face_id)
+    root = {i: i for i in smallest.values()}
+
+    def find(i):
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    on_side: dict[tuple, int] = {}
+    for (m, a, b, c), i in smallest.items():
+        for side in ((m, a, b), (m, a, c), (m, b, c)):
+            low, high = sorted((find(i), find(on_side.setdefault(side, i))))
+            root[high] = low
+    found: dict[tuple[int, int], int] = {}
+    for (m, *_), i in smallest.items():
+        found[m, find(i)] = found.get((m, find(i)), 0) + 1
+    return {(m, piece, n) for (m, piece), n in found.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_surface_pieces_equal_union_find(spark, data_root, folder):
+    base = str(data_root / folder)
+    expected = _pieces(spark.read.parquet(f"{base}/scan_faces.parquet").collect())
+    got = [tuple(r) for r in meshes.mesh_components(spark, base).select("mesh_id", "piece", "faces").collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_surface_pieces_follow_long_strips_and_part_at_single_corners(spark):
+    strip = [(i, 1, i, i + 1, i + 2) for i in range(1, 400)]
+    # touches the strip in vertex 1 only; the last face lists corners of the strip under another mesh
+    faces = [*strip, (900, 1, 1, 2000, 2001), (901, 2, 1, 2, 3)]
+    got = mesh.surface_pieces(spark.createDataFrame(faces, "face_id long, mesh_id long, a long, b long, c long"))
+    assert {tuple(r) for r in got.collect()} == {(1, 1, 399), (1, 900, 1), (2, 901, 1)}
