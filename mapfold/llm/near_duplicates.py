@@ -8,12 +8,14 @@ compared with a few leading ones instead of each with each: what is linked to
 the same leader needs no further comparison, so a group of any size costs a few
 comparisons for each of its members. Lists that still hold unlinked groups are
 gone through again, short ones pair by pair and long ones with other leaders,
-until nothing new is linked.
+until nothing new is linked. What is then still unlinked in long lists is
+compared in full; lists too long for that are split by further coordinates first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
@@ -34,6 +36,10 @@ MISSED = 2e-4
 SHORT_LIST = 32
 #: Leading documents of a longer list in one round.
 LEADERS = 4
+#: Lists with more documents outside their largest group than this are split before they are compared in full.
+STRANGERS = 1024
+#: Documents of a list that one step of a full comparison takes.
+CHUNK = 512
 
 _rng = np.random.Generator(np.random.PCG64(7))
 _FLIP = _rng.integers(0, 2**64, (COORDINATES * MINIMA, 1), dtype=np.uint64)
@@ -80,25 +86,34 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n long, digest binary, coordinates array<long>, minima array<tinyint>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full shingle sets are similar enough."""
+def _full_sets(docs: DataFrame, named: DataFrame, width: int) -> DataFrame:
+    """``id, shingles`` of the documents whose ``id`` is in ``named``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([s.tobytes() for s in shingle_sets(batch[1], width)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch[0], found], names=["id", "shingles"])
 
+    return docs.join(named, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary").checkpoint()
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for a, b in zip(batch[2], batch[3]):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
+                keep.append(_similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), percent))
             yield pa.RecordBatch.from_arrays([batch[0], batch[1]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = docs.join(named, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary").checkpoint()
+    full = _full_sets(docs, named, width)
     side = lambda name: full.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
@@ -132,6 +147,79 @@ def _led(open_lists: DataFrame, order: list, percent: int, matches: int = 0) ->
     return led.select(F.explode("by").alias("a"), F.col("id").alias("b"))
 
 
+def _contested(lists: DataFrame) -> DataFrame:
+    """Lists that hold several components: ``posting, size, main, strangers``, the largest component and how many are outside it."""
+    sizes = lists.groupBy("posting", "component").agg(F.count("*").alias("members"))
+    found = sizes.groupBy("posting").agg(F.sum("members").alias("size"), F.max(F.struct("members", "component")).alias("top"))
+    return found.select("posting", "size", F.col("top.component").alias("main"), (F.col("size") - F.col("top.members")).alias("strangers")).where("strangers > 0")
+
+
+def _across(lists: DataFrame, percent: int, matches: int, level: int) -> DataFrame:
+    """Links ``a, b`` that join all components with similar documents in a list.
+
+    One of each two documents in different components is outside the list's
+    largest component. Those documents meet every chunk of the list, so no task has
+    to hold a whole list. Two documents are compared in one list only, that of
+    their first ``level`` common coordinates.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, n, component, main, home, chunk, place = (
+            table[name].to_numpy() for name in ("id", "n", "component", "main", "home", "chunk", "place")
+        )
+        rows = lambda name: table[name].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        minima, before = rows("minima"), rows("coordinates")[:, : place[0] + 1]
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        joined: dict[int, int] = {}
+
+        def top(c: int) -> int:
+            while c in joined:
+                c = joined[c]
+            return c
+
+        links = []
+        here, stranger = home == chunk, component != main
+        for i in np.flatnonzero(stranger):
+            fits = here & (component != component[i]) & (~stranger | (ids < ids[i]))
+            other = np.flatnonzero(fits & (np.minimum(n, n[i]) * 100 >= np.maximum(n, n[i]) * percent))
+            other = other[(minima[other] == minima[i]).sum(1) >= matches]
+            for j in other[(before[other] == before[i]).sum(1) == level]:
+                a, b = top(component[i]), top(component[j])
+                if a != b and _similar(sets[i], sets[j], percent):
+                    joined[a] = b
+                    links.append((ids[i], ids[j]))
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    chunks = F.ceil(F.col("size") / CHUNK)
+    dealt = lists.withColumn("home", F.pmod(F.xxhash64("id"), chunks))
+    everywhere = F.when(F.col("component") != F.col("main"), F.sequence(F.lit(0).cast("long"), chunks - 1)).otherwise(F.array("home"))
+    return dealt.withColumn("chunk", F.explode(everywhere)).groupBy("posting", "chunk").applyInArrow(compare, "a long, b long")
+
+
+def _left_over(lists: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int, matches: int, depth: int) -> DataFrame:
+    """Links ``a, b`` of all similar documents in ``lists`` (``posting, place, id, n, component``) that are still apart.
+
+    A list with many strangers is split by the values of later coordinates. Documents
+    that are alike have ``depth`` coordinates in common and so meet again in
+    a part; lists of that many common coordinates are compared whatever their length.
+    """
+    lists = lists.join(_contested(lists), "posting").checkpoint()
+    known = classes.select("id", "coordinates", "minima").join(_full_sets(docs, lists.select("id").distinct(), width), "id")
+    links = []
+    for level in range(1, depth + 1):
+        full = lists if level == depth else lists.where(F.col("strangers") <= STRANGERS)
+        links.append(_across(full.join(known, "id"), percent, matches, level).checkpoint())
+        lists = lists.where(F.col("strangers") > STRANGERS)
+        if level == depth or lists.isEmpty():
+            break
+        places = F.transform("coordinates", lambda value, place: F.struct(place.alias("next"), value.alias("value")))
+        parts = lists.join(classes.select("id", "coordinates"), "id").select("posting", "place", "id", "n", "component", F.inline(places))
+        parts = parts.where("next > place").select(F.xxhash64("posting", "next", "value").alias("posting"), F.col("next").alias("place"), "id", "n", "component")
+        lists = parts.join(_contested(parts), "posting").checkpoint()
+    return reduce(DataFrame.union, links)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by near-equal texts.
 
@@ -150,10 +238,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     usable = signed.where("id is not null and digest is not null")
     classes = usable.groupBy("digest").agg(F.min(F.struct("id", "n", "coordinates", "minima")).alias("head")).select("digest", "head.*").checkpoint()
     # who matches in that many coordinates matches in one of the first ones
-    first = F.slice("coordinates", 1, COORDINATES - needed_matches((percent / 100) ** MINIMA, COORDINATES) + 1)
+    common = needed_matches((percent / 100) ** MINIMA, COORDINATES)
+    first = F.slice("coordinates", 1, COORDINATES - common + 1)
     # single minima tell likely links from documents that have some passages in common
     matches = needed_matches(percent / 100, COORDINATES * MINIMA, MISSED / 10)
-    postings = classes.select("id", "n", F.posexplode(first).alias("place", "value")).select("id", "n", F.xxhash64("place", "value").alias("posting"))
+    postings = classes.select("id", "n", F.posexplode(first).alias("place", "value")).select("id", "n", "place", F.xxhash64("place", "value").alias("posting"))
     lengths = postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
     postings = postings.join(lengths, "posting").checkpoint()
     central = postings.groupBy("id").agg(F.sum("length").alias("weight"))
@@ -189,6 +278,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         if rounds > 0 and not found:
             break
         rounds += 1
+    # other leaders may still have links that these did not show
+    long = postings.where(F.col("length") > SHORT_LIST).join(labels, "id").select("posting", "place", "id", "n", "component")
+    labels = merge_components(labels, _left_over(long, classes, docs, width, percent, matches, common))
     heads = classes.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return signed.join(heads, "digest", "left").select(
         F.col("id").alias(id_col),

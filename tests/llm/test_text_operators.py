@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import mapfold.llm.near_duplicates as near_duplicates_module
 from mapfold.llm.fingerprints import fingerprint_documents, likeness, winnow
 from mapfold.llm.main_text import extract_main_text, main_text
 from mapfold.llm.merge_dropout import decode_pieces, encode_with_dropout
@@ -224,6 +225,20 @@ def test_near_duplicates_equal_an_exact_join(spark, odd):
     assert near_duplicates(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("strangers", [1024, 40])
+def test_near_copies_that_meet_only_in_long_lists_are_linked(spark, monkeypatch, strangers):
+    monkeypatch.setattr(near_duplicates_module, "STRANGERS", strangers)
+    rng = random.Random(6)
+    words = lambda n: [str(rng.randrange(10**9)) for _ in range(n)]
+    passage, texts = words(170), []
+    for _ in range(60):
+        common = words(10)
+        texts += [" ".join(passage + common + words(18)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_shared_passages_share_fingerprints(spark, odd):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=6))
