@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mapfold.llm.near_duplicates import COORDINATES, signature
+from mapfold.llm.shingles import shingle_sets
+
 #: Letters that a character may stand for besides itself.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -47,6 +50,9 @@ TRIPLE = re.compile(r"(.)\1\1")
 #: Texts of usual toxicity that are added to those in which a word was seen, so that a few by chance prove nothing.
 USUAL_TEXTS = 8
 
+#: Texts that have this many of their signatures' coordinates in common are copies of each other.
+COPY_MATCHES = COORDINATES // 4
+
 #: Lengths of the beginnings of words that are looked at, besides whole words.
 STEMS = (5, 6, 7)
 
@@ -149,6 +155,20 @@ def _runs_of_letters(lengths: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[
             yield int(text[run[0]]), int(single[run[0]]), int(single[run[-1]]) + 1
 
 
+def _without_copies(signed: Iterable[tuple[int, list[int] | None]]) -> list[int]:
+    """One id of each group of near-copies, from ids and the coordinates of their texts' signatures."""
+    heads: dict[tuple[int, int], int] = {}
+    kept = []
+    for key, coordinates in signed:
+        places = list(enumerate(coordinates or ()))
+        met = Counter(heads[p] for p in places if p in heads)
+        if not met or max(met.values()) < COPY_MATCHES:
+            kept.append(key)
+            for p in places:
+                heads.setdefault(p, key)
+    return kept
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -162,7 +182,8 @@ def fit_toxicity(
 
     ``labels`` has ``id_col`` and ``label_col`` (1 is toxic); rows without a label are not
     used. At most ``max_rows`` of them, picked by a hash of the id, are learned from, and the
-    ``max_words`` most frequent toxic words and beginnings are kept. Without
+    ``max_words`` most frequent toxic words and beginnings are kept. Near-copies count
+    as one text, so that a text that was copied often does not make its usual words toxic. Without
     labels every text gets the score 0.
     """
     chosen = (
@@ -172,7 +193,17 @@ def fit_toxicity(
         .limit(max_rows)
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").select("toxic", "text")
+    rows = texts.join(F.broadcast(chosen), "id")
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [signature(s)[0] if len(s) else None for s in shingle_sets(batch[1], 3)]
+            yield pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.list_(pa.int64()))], names=["id", "coordinates"])
+
+    # at most max_rows signatures of a few numbers each
+    signed = rows.select(F.col("id").cast("long"), "text").mapInArrow(sign, "id long, coordinates array<long>").collect()
+    single = docs.sparkSession.createDataFrame([(i,) for i in sorted(set(_without_copies(sorted(signed, key=lambda r: r.id))))], "id long")
+    rows = rows.join(F.broadcast(single), "id", "left_semi").select("toxic", "text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (Counter(), Counter())

@@ -163,6 +163,17 @@ def test_disguised_words_are_scored_like_plain_ones(spark, odd):
     assert score_toxicity(docs, fit_toxicity(docs, labels.where("false"))).where("score > 0").count() == 0
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_usual_words_toxic(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["river", "stone", "green", "table", "walk", "evening"], k=20)) for _ in range(100)]
+    copied = " ".join(str(i) + "th lantern harbour" for i in range(20))
+    texts += [f"{copied} {i}" for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame([(i, int(i >= 100)) for i in range(120)], "doc_id long, toxic int"))
+    new = spark.createDataFrame([(0, "a lantern by the harbour")], docs.schema)
+    assert score_toxicity(new, model).first().score < 0.5
+
+
 def test_neighbors_are_the_nearest_of_all_when_every_leaf_is_visited(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(300, 8)).astype(np.float32).astype(float).tolist()
