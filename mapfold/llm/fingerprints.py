@@ -58,7 +58,10 @@ def places(packed: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the distinct hashes of two fingerprints that both have; 1 if both have none."""
+    """Share of the distinct ``hashes`` of two fingerprints that both have; 1 if both have none.
+
+    Packed values also hold places, so they differ where a passage has moved.
+    """
     return let(
         F.struct(F.size(F.array_intersect(a, b)).alias("both"), F.size(F.array_union(a, b)).alias("all")),
         lambda n: F.when(n["all"] == 0, 1.0).otherwise(n.both / n["all"]),
