@@ -6,6 +6,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,52 +23,67 @@ WORDS = re.compile(r" *[^ ]+| +")
 OWN_MARK = "\0▁\0"
 
 
+#: More merges than any word has.
+NEVER = 1 << 62
+#: Longer parts of words are encoded anew when one of their merges is left out.
+LONG_PART = 32
+
+
+class _Parts(dict):
+    """``(part, skips)``: ids of a part of a word, and how many merges were tried after the last one left out."""
+
+    def __init__(self, coder: MergeCoder) -> None:
+        self._coder = coder
+
+    def __missing__(self, key: tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
+        ids, left = self._coder.encode_word(key[0], iter((*key[1], NEVER)))
+        self[key] = found = array("i", ids).tobytes(), NEVER - left
+        return found
+
+
 class _Words(dict):
-    """Encoded words of one variant; a new word is encoded when it is first asked for.
+    """Ids of whole words without dropout, the number of their merges, and their parts.
 
     Where two neighboring characters stand together in no piece, no merge can
-    join them. There a word is cut, as before most punctuation, and its parts
-    are remembered too.
+    join them. There a word is cut, as before most punctuation.
     """
 
-    def __init__(self, coder: MergeCoder, variant: int) -> None:
-        self._coder, self._key = coder, xxhash.xxh64_intdigest(f"{coder.seed}:{variant}")
-
-    def __missing__(self, word: str) -> bytes:
-        joined = self._coder.joined
-        cuts = [i for i, pair in enumerate(map("".join, zip(word, word[1:])), 1) if pair not in joined]
-        if cuts:
-            found = b"".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
-        else:
-            found = array("i", self._coder.encode_word(word, self._key)).tobytes()
-        self[word] = found
+    def __init__(self, joined: set[str], parts: _Parts) -> None:
+        self._joined, self._parts = joined, parts
+
+    def __missing__(self, word: str) -> tuple[bytes, int, list[str]]:
+        cuts = [i for i, pair in enumerate(map("".join, zip(word, word[1:])), 1) if pair not in self._joined]
+        parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+        ids, tries = zip(*(self._parts[p, ()] for p in parts))
+        self[word] = found = b"".join(ids), sum(tries), parts
         return found
 
 
 class MergeCoder:
     """Byte-pair encoding by an agenda of merges, best first; each may be skipped.
 
-    Whether a merge is skipped depends on the seed, the variant, its place in
-    the word and the piece it would make. Words take the variants in turn, from
-    one that the document's key picks, so a word that occurs again is mostly
-    cut in another way, and the same input always gives the same ids.
+    Every merge of every word of a text is skipped or not on its own. Drawn is how many
+    merges are kept until the next skip, from the seed and the document's key, so the same
+    input always gives the same ids. Only what does not depend on the document is
+    remembered: the ids of a word for given skips.
     """
 
-    def __init__(self, pieces: list[tuple[str, float]], dropout: float, seed: int, variants: int, max_words: int = 1_200_000) -> None:
-        if not 0 <= dropout <= 1 or variants < 1:
-            raise ValueError("dropout must be from 0 to 1 and variants at least 1")
+    def __init__(self, pieces: list[tuple[str, float]], dropout: float, seed: int, max_words: int = 1_200_000) -> None:
+        if not 0 <= dropout <= 1:
+            raise ValueError("dropout must be from 0 to 1")
         self.seed, self.max_words = seed, max_words
-        self._skip = int(dropout * 2**64)
+        self._dropout = dropout
         used = [(p, -score, i) for i, (p, score) in enumerate(pieces) if p and not re.fullmatch(r"<0x[0-9A-F]{2}>", p)]
         self._rank, self._id = {p: r for p, r, _ in used}, {p: i for p, _, i in used}
         plain = [p.replace(SPACE, " ") for p, _, _ in used]
         self.joined = {a + b for p in plain for a, b in zip(p, p[1:])}
         self._bytes = byte_ids(pieces)
-        self._variants = [_Words(self, v) for v in range(variants)]
+        self._parts = _Parts(self)
+        self._words = _Words(self.joined, self._parts)
 
-    def encode_word(self, word: str, key: int) -> list[int]:
-        """Ids of one word with the spaces before it."""
-        rank, skip = self._rank, self._skip
+    def encode_word(self, word: str, gaps: Iterator[int]) -> tuple[list[int], int]:
+        """Ids of one word with the spaces before it, and what is left of the last gap; ``gaps`` are the merges kept before each skip."""
+        rank, left = self._rank, next(gaps)
         parts = [OWN_MARK if c == SPACE else SPACE if c == " " else c for c in word]
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
@@ -79,8 +95,10 @@ class MergeCoder:
             j = after[i]
             if not parts[i] or j >= len(parts) or parts[i] + parts[j] != piece:
                 continue  # one of its parts has gone into another piece
-            if skip and xxhash.xxh64_intdigest(f"{i}{piece}", key) < skip:
+            if not left:
+                left = next(gaps)
                 continue
+            left -= 1
             parts[i], parts[j] = piece, ""
             after[i] = k = after[j]
             if k < len(parts):
@@ -95,21 +113,44 @@ class MergeCoder:
                 ids.append(self._id[p])
             elif p:
                 ids += [self._bytes[b] for b in (SPACE if p == OWN_MARK else p).encode()]
-        return ids
+        return ids, left
 
     def encode(self, text: str, key: str) -> bytes:
         """Ids of a text as 32-bit numbers; like SentencePiece, it puts a space in front."""
-        words = WORDS.findall(" " + text) if text else []
-        n = len(self._variants)
-        first = xxhash.xxh64_intdigest(key, self.seed & (2**64 - 1))
-        found = [b""] * len(words)
-        for v in range(min(n, len(words))):
-            found[v::n] = map(self._variants[(first + v) % n].__getitem__, words[v::n])
-        if sum(map(len, self._variants)) > self.max_words:
-            for known in self._variants:
-                known.clear()
+        gaps = self._gaps(key)
+        left, found = next(gaps), []
+        for word in WORDS.findall(" " + text) if text else ():
+            ids, tries, parts = self._words[word]
+            if left >= tries:
+                left -= tries
+                found.append(ids)
+                continue
+            for part in parts:
+                ids, left = self._dropped(part, left, gaps)
+                found.append(ids)
+        if len(self._words) + len(self._parts) > self.max_words:
+            self._words.clear()
+            self._parts.clear()
         return b"".join(found)
 
+    def _gaps(self, key: str) -> Iterator[int]:
+        if not self._dropout:
+            yield from repeat(NEVER)
+        rng = np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(key, self.seed & (2**64 - 1))))
+        while True:
+            yield from (rng.geometric(self._dropout, 256) - 1).tolist()
+
+    def _dropped(self, part: str, left: int, gaps: Iterator[int]) -> tuple[bytes, int]:
+        if len(part) > LONG_PART:
+            ids, left = self.encode_word(part, chain([left], gaps))
+            return array("i", ids).tobytes(), left
+        skips: tuple[int, ...] = ()
+        while True:
+            ids, tries = self._parts[part, skips]
+            if left >= tries:
+                return ids, left - tries
+            skips, left = (*skips, left), next(gaps)
+
 
 _known: dict[tuple, MergeCoder] = {}
 
@@ -119,7 +160,6 @@ def encode_with_dropout(
     model: str | None = None,
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -136,10 +176,10 @@ def encode_with_dropout(
     schema = StructType([*docs.drop("__text").schema]).add("ids", ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settings = (dropout, seed, variants, len(pieces.value), hash(tuple(pieces.value)))
+        settings = (dropout, seed, len(pieces.value), hash(tuple(pieces.value)))
         if settings not in _known:
             _known.clear()
-            _known[settings] = MergeCoder(pieces.value, dropout, seed, variants)
+            _known[settings] = MergeCoder(pieces.value, dropout, seed)
         coder = _known[settings]
         for batch in batches:
             found = [coder.encode(t.as_py() or "", str(i)) for i, t in zip(batch[0], batch[1])]

@@ -67,6 +67,11 @@ def test_dropout_ids_decode_to_the_text(spark, odd):
     assert encode_with_dropout(odd, dropout=0.3).count() == odd.count()
 
 
+def test_a_repeated_word_is_cut_in_many_ways(spark):
+    docs = spark.createDataFrame([(i, "international") for i in range(400)], "doc_id long, text string")
+    assert encode_with_dropout(docs, dropout=0.5).select("ids").distinct().count() > 4
+
+
 def test_without_dropout_ids_are_those_of_sentencepiece(spark):
     from sentencepiece import SentencePieceProcessor
 
