@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfold.llm import (
+    alignment,
+    byte_pairs,
     main_text,
     merge_dropout,
     near_duplicates,
     nearest,
     packing,
     personal_data,
+    phrases,
     token_counts,
     toxicity,
     url_filter,
@@ -98,3 +101,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents with near-equal texts, by shingles of four words."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), width=4)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens that two tokenizers make of every document; the groups are given as a digest."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.align_tokens(table(spark, folder, "documents")).select("*", digest.alias("groups_sha256")).drop("groups")
+
+
+def byte_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by byte pairs and decode the ids again; both are given as digests."""
+    ids = byte_pairs.encode_texts(table(spark, folder, "documents"))
+    written = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    row = F.struct("doc_id", F.size("ids").cast("long").alias("n_tokens"), written.alias("ids_sha256"))
+    decoded = byte_pairs.decode_ids(ids.select(row.alias("row"), "ids"), id_col="row")
+    return decoded.select("row.*", F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language of the documents."""
+    return phrases.find_collocations(table(spark, folder, "documents"))
