@@ -28,6 +28,8 @@ from mapfold.session import scratch_path
 
 #: Distinct parts of texts that go to a tokenizer as one string.
 GROUP = 500
+#: Bytes of text that are aligned together; the tokens of their distinct parts take some hundred times as much memory.
+CHUNK = 2_000_000
 
 
 def read_files(byte_model: str | None = None, piece_model: str | None = None) -> tuple[str, bytes]:
@@ -178,7 +180,7 @@ def count_links(docs: DataFrame, files: tuple[str, bytes], text_col: str = "text
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(*files.value)
         for batch in batches:
-            for rows in chunks(batch, 0):
+            for rows in chunks(batch, 0, CHUNK):
                 distinct, codes, bounds = cut_parts(_usable(rows[0]))
                 own = links(coder.align(distinct.to_pylist()))
                 order = np.argsort(own.texts, kind="stable")
@@ -278,7 +280,7 @@ def align_tokens(
         models, pairs, n_docs, is_best = known.value
         coder = _coder(*models)
         for batch in batches:
-            for rows in chunks(batch):
+            for rows in chunks(batch, size=CHUNK):
                 distinct, codes, bounds = cut_parts(_usable(rows[1]))
                 found = coder.align(distinct.to_pylist())
                 own = links(found)

@@ -49,7 +49,7 @@ def tree_coder(ranks: bytes) -> TreeCoder:
 class TreeCoder:
     """Encodes and decodes byte strings; remembers at most ``max_known`` encodings of each kind."""
 
-    def __init__(self, ranks: dict[bytes, int], max_known: int = 500_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_known: int = 120_000) -> None:
         if missing := [b for b in range(256) if bytes([b]) not in ranks]:
             raise ValueError(f"the vocabulary has no token for the bytes {missing}")
         self._ranks, self._max_known = ranks, max_known

@@ -21,12 +21,12 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def chunks(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts have about CHUNK_BYTES; a longer text is a slice of its own."""
+def chunks(batch: pa.RecordBatch, column: int = 1, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts have about ``size`` bytes; a longer text is a slice of its own."""
     sizes = _offsets(batch[column])
     i = 0
     while i < batch.num_rows:
-        j = max(i + 1, int(np.searchsorted(sizes, sizes[i] + CHUNK_BYTES, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(sizes, sizes[i] + size, "right")) - 1)
         yield batch.slice(i, j - i)
         i = j
 
