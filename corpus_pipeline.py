@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mapfold.llm.near_duplicates import near_duplicates
 from mapfold.llm.packing import pack_documents
 from mapfold.llm.personal_data import redact
-from mapfold.llm.toxicity import fit_toxicity, score_toxicity
+from mapfold.llm.toxicity import drop_toxic_texts, fit_toxicity
 from mapfold.session import scratch_path
 
 #: Documents that score at least this are rejected.
@@ -22,8 +22,7 @@ TOXIC = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out toxic documents, by a model learned from the table ``labels``; all others stay as they are."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return score_toxicity(rows, model, id_col="row").where(F.col("score") < TOXIC).select("row.*")
+    return drop_toxic_texts(docs, model, TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mapfold.llm.near_duplicates import COORDINATES, signature
+from mapfold.llm.parts import chunks
 from mapfold.llm.shingles import shingle_sets
 
 #: Letters that a character may stand for besides itself.
@@ -33,6 +34,8 @@ LOOKALIKES = {
 #: Marks put between or in place of letters; they may stand for any vowel or for nothing.
 MARKS = frozenset("*._-~^'`·•#%&=/\\:;,")
 VOWELS = "aeiou"
+#: Letters of a word that is written with spaces between them, at least and at most.
+LEAST_SPACED, MOST_SPACED = 4, 16
 
 #: Letters of the language model: 1 to 63 for those of Latin-1, 0 for all that is no letter.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -144,14 +147,14 @@ def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _runs_of_letters(lengths: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(text, first, end) of every run of at least four one-letter words within a text."""
+    """(text, first, end) of every run of one-letter words that is long enough for a spaced-out word within a text."""
     single = np.flatnonzero(lengths == 1)
     if not len(single):
         return
     text = np.searchsorted(bounds, single, "right") - 1
     cut = np.flatnonzero((np.diff(single) != 1) | (np.diff(text) != 0)) + 1
     for run in np.split(np.arange(len(single)), cut):
-        if len(run) >= 4:
+        if len(run) >= LEAST_SPACED:
             yield int(text[run[0]]), int(single[run[0]]), int(single[run[-1]]) + 1
 
 
@@ -254,27 +257,52 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     The score is that of the text's most toxic word. A NULL or empty text, and one
     without a word that the model knows, has the score 0. Other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.select(F.col(id_col), F.col(text_col).alias("__text"))
-    schema = StructType([docs.schema[0]]).add("score", "double")
+    return _scored(docs, model, 1, StructType([docs.schema[0]]).add("score", "double"), lambda rows: [rows[0]])
+
+
+def drop_toxic_texts(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows whose texts score less than ``limit``, unchanged; see ``score_toxicity`` for NULL and empty texts."""
+    schema = StructType([*docs.schema]).add("__toxicity", "double")
+    scored = _scored(docs, model, docs.columns.index(text_col), schema, lambda rows: rows.columns)
+    return scored.where(F.col("__toxicity") < limit).drop("__toxicity")
+
+
+def _scored(docs: DataFrame, model: ToxicityModel, text: int, schema: StructType, keep: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """The columns that ``keep`` takes of each batch, and the scores of its texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            strings, bounds = _split(batch[1])
-            names = strings.dictionary.to_pylist()
-            if len(known) > 500_000:
-                known.clear()
-            for s in names:
-                if s not in known:
-                    known[s] = shared.value.word_score(s)
-            codes = strings.indices.to_numpy(zero_copy_only=False)
-            scores = np.zeros(batch.num_rows)
-            filled = np.flatnonzero(np.diff(bounds))
-            if len(filled):
-                scores[filled] = np.maximum.reduceat(np.array([known[s] for s in names])[codes], bounds[filled])
-            for text, a, b in _runs_of_letters(np.array([len(s) for s in names])[codes], bounds):
-                scores[text] = max(scores[text], shared.value.word_score("".join(names[c] for c in codes[a:b])))
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(scores)], names=schema.names)
+            for rows in chunks(batch, text):
+                if len(known) > 300_000:
+                    known.clear()
+                scores = _batch_scores(rows[text], shared.value, known)
+                yield pa.RecordBatch.from_arrays([*keep(rows), pa.array(scores)], names=schema.names)
 
     return docs.mapInArrow(score, schema)
+
+
+def _batch_scores(texts: pa.Array, model: ToxicityModel, known: dict[str, float]) -> np.ndarray:
+    """Scores of some texts; ``known`` are those of single strings."""
+    strings, bounds = _split(texts)
+    names = strings.dictionary.to_pylist()
+    for s in names:
+        if s not in known:
+            known[s] = model.word_score(s)
+    codes = strings.indices.to_numpy(zero_copy_only=False)
+    scores = np.zeros(len(texts))
+    filled = np.flatnonzero(np.diff(bounds))
+    if len(filled):
+        scores[filled] = np.maximum.reduceat(np.array([known[s] for s in names])[codes], bounds[filled])
+    for text, a, b in _runs_of_letters(np.array([len(s) for s in names], np.int64)[codes], bounds):
+        letters = "".join(names[c] for c in codes[a:b])
+        # Other single letters may stand beside a spaced-out word, so every cut of the run is tried.
+        for i in range(len(letters) - LEAST_SPACED + 1):
+            for j in range(i + LEAST_SPACED, min(i + MOST_SPACED, len(letters)) + 1):
+                word = letters[i:j]
+                if word not in known:
+                    known[word] = model.word_score(word)
+                scores[text] = max(scores[text], known[word])
+    return scores
