@@ -46,14 +46,14 @@ def smallest_free_color(used: Column) -> Column:
     return F.array_min(F.array_except(F.sequence(F.lit(0), F.size(distinct)), distinct)).cast("int")
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into the session's checkpoint folder and cuts its lineage there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def _materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``_materialize``, also returning the row count, observed while the checkpoint is written."""
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, also returning the row count, observed while the checkpoint is written."""
     checkpoint_root(df.sparkSession)
     seen = Observation()
     out = df.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
@@ -66,13 +66,15 @@ def greedy_coloring(
     max_rounds: int | None = None,
     partitions: int | None = None,
     checkpoint_every: int = 4,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """``item, color`` for every row of ``items``.
 
     ``items`` has ``item`` (any type, unique) and ``key`` (string, for the
     order). ``members`` has ``item`` and ``group``, one row per membership:
     two items conflict when they share a group. Items without a group get
-    color 0.
+    color 0. ``held`` (``group``, ``colors``) are colors that earlier items hold in
+    a group for good; the items of ``items`` all come after those.
 
     The static membership table is checkpointed once and cached twice,
     hash-partitioned by item and by (group, position), so the per-round joins
@@ -85,19 +87,27 @@ def greedy_coloring(
     positioned = positions_within_groups(
         members.select("item", "group").join(ranked, "item"), ["group"], ["h", "key"]
     ).select("item", "group", "pos")
-    stored = _materialize(positioned)
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    stored = materialize(positioned.join(sizes, "group"))
     # Cached with their hash partitioning, so the per-round joins shuffle only the small
     # per-round side; the checkpoint below them bounds any recomputation.
     by_item = stored.repartition(n, "item").cache()
     by_slot = stored.repartition(n, "group", "pos").cache()
+    no_colors = F.array().cast("array<int>")
     waiting = by_item.where(F.col("pos") > 0).select("item").distinct()
-    first = items.select("item").join(waiting, "item", "left_anti").select("item", F.lit(0).alias("color"))
-    frontier, size = _materialize_counted(first)
+    first = items.select("item").join(waiting, "item", "left_anti")
+    if held is None:
+        first = first.select("item", F.lit(0).alias("color"))
+    else:
+        held = materialize(held.join(sizes, "group", "left_semi").select("group", F.lit(0).alias("colored"), "colors"))
+        around = by_item.select("item", "group").join(held, "group").select("item", F.explode("colors").alias("color"))
+        used = around.groupBy("item").agg(F.collect_set("color").alias("used"))
+        first = first.join(used, "item", "left").select("item", smallest_free_color(F.coalesce("used", no_colors)).alias("color"))
+    frontier, size = materialize_counted(first)
     done = [frontier]
     colored_items = size
-    groups = None
+    groups = held
     rounds = 0
-    no_colors = F.array().cast("array<int>")
     while size > 0:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
@@ -106,25 +116,28 @@ def greedy_coloring(
         touched = (
             frontier.join(by_item, "item")
             .groupBy("group")
-            .agg(F.count(F.lit(1)).alias("added"), F.collect_set("color").alias("new_colors"))
+            .agg(F.count(F.lit(1)).alias("added"), F.collect_set("color").alias("new_colors"), F.first("size").alias("size"))
         )
         if groups is None:
             updated = touched.select(
                 "group", F.col("added").alias("colored"), F.col("new_colors").alias("colors"),
-                F.lit(True).alias("changed"),
+                F.lit(True).alias("changed"), "size",
             )
         else:
-            updated = groups.join(touched, "group", "full_outer").select(
+            updated = groups.drop("changed", "size").join(touched, "group", "full_outer").select(
                 "group",
                 (F.coalesce("colored", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("colored"),
                 F.array_union(F.coalesce("colors", no_colors), F.coalesce("new_colors", no_colors)).alias("colors"),
                 F.col("added").isNotNull().alias("changed"),
+                "size",
             )
+        # A group whose members all have a color is not looked at again.
+        updated = updated.where(F.col("size").isNull() | (F.col("colored") < F.col("size")))
         # The group state is cached every round and checkpointed every few rounds: the
         # checkpoint bounds the lineage a lost executor replays, the cache saves a job per round.
         previous = groups
         if rounds % checkpoint_every == 0:
-            groups = _materialize(updated)
+            groups = materialize(updated)
         else:
             groups = updated.persist()
         state = groups.select("group", "colored", "colors")
@@ -144,7 +157,7 @@ def greedy_coloring(
             .agg(F.bool_and("in_turn").alias("ready"), F.collect_set("color").alias("used"))
         )
         colored = outcome.where("ready").select("item", smallest_free_color(F.col("used")).alias("color"))
-        frontier, size = _materialize_counted(colored)
+        frontier, size = materialize_counted(colored)
         done.append(frontier)
         colored_items += size
         if previous is not None and previous.is_cached:
@@ -173,7 +186,7 @@ def color_triangles(triangles: DataFrame, max_rounds: int | None = None) -> Data
     Triangles may come in any orientation; repeated and broken ones are dropped.
     """
     # The triangles feed the items, the memberships and the final join: compute them once.
-    tri = _materialize(
+    tri = materialize(
         distinct_triangles(triangles).withColumn("key", triangle_key(F.col("a"), F.col("b"), F.col("c")))
     )
     items = tri.select(F.col("key").alias("item"), "key")
@@ -184,9 +197,25 @@ def color_triangles(triangles: DataFrame, max_rounds: int | None = None) -> Data
     return tri.join(colors, tri["key"] == colors["item"]).select("a", "b", "c", "color")
 
 
+def extend_triangle_colors(triangles: DataFrame, stored: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``a, b, c, color, added``: the colors of ``stored`` (``a, b, c, color``) as they are, and colors for all other triangles.
+
+    Triangles that are not stored come after all stored ones, in the usual order. So without new
+    triangles nothing changes. Every stored triangle stays, also one that ``triangles`` no longer has.
+    """
+    stored = materialize(stored.select("a", "b", "c", "color"))
+    new = distinct_triangles(triangles).join(stored, ["a", "b", "c"], "left_anti")
+    new = materialize(new.withColumn("key", triangle_key(F.col("a"), F.col("b"), F.col("c"))))
+    sides = triangle_sides(new, keep=("key",)).select(F.col("key").alias("item"), F.struct("u", "v").alias("group"))
+    held = triangle_sides(stored, keep=("color",)).groupBy(F.struct("u", "v").alias("group")).agg(F.collect_set("color").alias("colors"))
+    colors = greedy_coloring(new.select(F.col("key").alias("item"), "key"), sides, max_rounds=max_rounds, held=held)
+    added = new.join(colors, new["key"] == colors["item"]).select("a", "b", "c", "color", F.lit(True).alias("added"))
+    return stored.withColumn("added", F.lit(False)).unionByName(added)
+
+
 def color_corners(triangles: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``id, color``: the corners of every triangle get three different colors; see ``color_triangles`` for the input."""
-    tri = _materialize(distinct_triangles(triangles)).withColumn("tri", F.struct("a", "b", "c"))
+    tri = materialize(distinct_triangles(triangles)).withColumn("tri", F.struct("a", "b", "c"))
     members = tri.select(F.explode(F.array("a", "b", "c")).alias("item"), F.col("tri").alias("group"))
     items = members.select("item").distinct().select("item", F.col("item").cast("string").alias("key"))
     colors = greedy_coloring(items, members, max_rounds=max_rounds)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapfold.operators import coloring, graph
+from mapfold.operators import coloring, graph, truss
 from mapfold.session import scratch_path
 from mapfold.sources import files
 
@@ -82,6 +82,24 @@ def color_edge_triangles(edges: DataFrame, output_dir: str) -> DataFrame:
     return edges.sparkSession.read.parquet(output_dir)
 
 
+def update_triangle_colors(edges: DataFrame, stored_dir: str, output_dir: str) -> DataFrame:
+    """Extends the coloring stored in ``stored_dir`` to all triangles of the raw links ``edges``.
+
+    Stored triangles keep their colors; ``added`` marks the new ones. The whole coloring is
+    written to ``output_dir``, from where the next update can start. Fails rather than writing a
+    partial coloring; an update without new triangles changes nothing.
+    """
+    spark = edges.sparkSession
+    triangles = graph.list_triangles(graph.clean_edges(edges))
+    files.write_files(coloring.extend_triangle_colors(triangles, spark.read.parquet(stored_dir)), output_dir)
+    return spark.read.parquet(output_dir)
+
+
+def edge_truss_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Per clean edge its truss number, to find groups of vertices held together by many triangles."""
+    return truss.edge_trusses(clean_edges(spark, base))
+
+
 def triangle_coloring_job(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
     """Raw link observations in, colored triangles written to a folder."""
     out = output_dir or scratch_path(spark, "triangle-colors")
