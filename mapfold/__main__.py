@@ -4,7 +4,8 @@
     python -m mapfold --list
 
 DATA_DIR holds the tables as ``<name>.parquet``. The result is written to
-OUTPUT_DIR as Parquet (the folder must not exist). Jobs that store results in
+OUTPUT_DIR as Parquet (the folder must not exist). Jobs with several results,
+such as pair counts and rejected lines, write each to a folder of its own in OUTPUT_DIR. Jobs that store results in
 a database take ``--db-url`` and connection options; without them they use an
 embedded database, which only works in a local session.
 """
@@ -55,8 +56,12 @@ def main(argv: list[str] | None = None) -> None:
                                    ("password", args.db_password)) if v}
         kwargs["db"] = Database(args.db_url, props)
     spark = SparkSession.getActiveSession() or job_session()
-    write_files(job(spark, args.data_dir, **kwargs), args.output_dir)
-    print(f"{args.job}: {spark.read.parquet(args.output_dir).count()} rows written to {args.output_dir}")
+    if "output_dir" in inspect.signature(job).parameters:
+        result = job(spark, args.data_dir, output_dir=args.output_dir, **kwargs)
+    else:
+        write_files(job(spark, args.data_dir, **kwargs), args.output_dir)
+        result = spark.read.parquet(args.output_dir)
+    print(f"{args.job}: {result.count()} rows written to {args.output_dir}")
 
 
 if __name__ == "__main__":

@@ -160,6 +160,11 @@ def reconcile_stream(lines: DataFrame, published: DataFrame) -> DataFrame:
     return ip_pairs.compare_counts(published, batch).withColumnsRenamed({"left_n": "stream_n", "right_n": "batch_n"})
 
 
+def differing_pairs(reconciled: DataFrame) -> DataFrame:
+    """The pairs of ``reconcile_stream`` on which stream and batch do not agree; none, if every line was counted once."""
+    return reconciled.where(F.coalesce(F.col("difference"), F.lit(1)) != 0)
+
+
 def count_text_log_pairs(spark: SparkSession, text_dir: str, output_dir: str) -> DataFrame:
     """The pair-count job on a log stored as plain text files (LF line ends)."""
     out = output_dir.rstrip("/")

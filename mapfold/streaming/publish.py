@@ -90,6 +90,12 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: Str
     return spark.createDataFrame([], schema) if folded is None else folded
 
 
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of every micro-batch that is written in full, for results that are published once and never change."""
+    folders = [f for _, f in sorted(_epochs(spark, path).items())]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> int | None:
     """Folds the published micro-batches into a snapshot that later reads start from.
 

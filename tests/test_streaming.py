@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from mapfold.session import scratch_path
 from mapfold.sources import database
@@ -122,10 +123,41 @@ def test_a_half_written_micro_batch_is_not_read(spark):
     path = scratch_path(spark, "published")
     schema = spark.createDataFrame([], "k string, n long").schema
     batch = lambda n: spark.createDataFrame([("a", n)], schema)
-    batch(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/epoch={0:012d}")
+
+    def write_half(n, epoch):
+        folder = f"{path}/epoch={epoch:012d}"
+        batch(n).write.parquet(folder)
+        os.remove(f"{folder.removeprefix('file:')}/_SUCCESS")
+
+    write_half(1, 0)
     assert read_latest(spark, path, ["k"], schema).count() == 0 and compact(spark, path, ["k"], schema) is None
     publish_changes(path)(batch(1), 0)
-    batch(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/epoch={1:012d}")
+    write_half(5, 1)
     assert compact(spark, path, ["k"], schema) == 0
     publish_changes(path)(batch(5), 1)
     assert [r.n for r in read_latest(spark, path, ["k"], schema).collect()] == [5]
+
+
+def test_a_first_contact_is_reported_once(spark):
+    src, out, ckpt = (scratch_path(spark, x) for x in ("src", "out", "ckpt"))
+    start = lambda: [jobs.start_first_contact_stream(spark, src, out, ckpt, trigger={"availableNow": True})]
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    a, b, c = "1.1.1.1 2.2.2.2", "2.2.2.2 1.1.1.1", "3.3.3.3 3.3.3.3"
+    _deliver(spark, src, [("c", at(5), a), ("c", at(2), a), ("d", at(9), f" {a} 80 tcp"), ("c", at(3), "junk")], jobs.LOG_SCHEMA)
+    _run(start())
+    first = [("1.1.1.1", "2.2.2.2", at(2))]
+    assert list(map(tuple, jobs.first_contact_alerts(spark, out).collect())) == first
+    # seen again, even with an earlier time, and after a restart without new lines
+    _deliver(spark, src, [("c", at(1), a), ("c", at(20), b), ("c", at(12), c), ("c", at(11), c)], jobs.LOG_SCHEMA)
+    _run(start())
+    _run(start())
+    wanted = first + [("2.2.2.2", "1.1.1.1", at(20)), ("3.3.3.3", "3.3.3.3", at(11))]
+    assert sorted(map(tuple, jobs.first_contact_alerts(spark, out).collect())) == wanted
+
+
+def test_pairs_that_stream_and_batch_count_differently_are_listed(spark):
+    from mapfold.plans.netlog import differing_pairs, reconcile_stream
+
+    lines = spark.createDataFrame([("1.1.1.1 2.2.2.2",), ("1.1.1.1 2.2.2.2",), ("3.3.3.3 4.4.4.4",)], "line string")
+    published = spark.createDataFrame([("1.1.1.1", "2.2.2.2", 1), ("5.5.5.5", "4.4.4.4", 1), ("3.3.3.3", "4.4.4.4", 1)], "src_ip string, dst_ip string, n long")
+    assert {r.src_ip for r in differing_pairs(reconcile_stream(lines, published)).collect()} == {"1.1.1.1", "5.5.5.5"}
