@@ -110,3 +110,35 @@ def test_new_readings_merge_into_a_stored_table_with_a_schema(spark):
     assert readings.merge_means(rows("6"), db, "APP.stored", "b1")
     assert readings.merge_means(rows("7"), db, "APP.stored", "b2")
     assert [(r.n, r.mean) for r in readings.read_stored_means(spark, db, "APP.stored").collect()] == [(4, 4.0)]
+
+
+def test_many_tasks_read_a_stored_table(spark):
+    db = database.embedded_database(spark)
+    df = spark.range(1000).selectExpr("cast(id as string) as k", "id as n").union(spark.sql("select null, 5L"))
+    database.write_table(database.with_key_hash(df, ["k"]), db, "spread")
+    stored = database.read_table(spark, db, "spread", num_partitions=8)
+    assert stored.columns == ["k", "n"] and sorted(stored.collect(), key=str) == sorted(df.collect(), key=str)
+    parts = stored.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 8 and max(r["count"] for r in parts) < 300
+
+
+def test_a_merge_writes_only_changed_keys(spark):
+    db = database.embedded_database(spark)
+    rows = lambda *keys: spark.createDataFrame([(k, "m", "1") for k in keys], "station_id string, metric string, value string")
+    readings.merge_means(rows("a", "b", None), db, "few", "first")
+    readings.merge_means(rows("b", "c"), db, "few", "second")
+    assert {r.station_id for r in database.read_table(spark, db, "few_staging").collect()} == {"b", "c"}
+    assert {(r.station_id, r.n) for r in readings.read_stored_means(spark, db, "few").collect()} == {("a", 1), ("b", 2), (None, 1), ("c", 1)}
+
+
+def test_days_are_loaded_once_and_reported(spark):
+    db = database.embedded_database(spark)
+    day = lambda *rows: spark.createDataFrame(rows, "station_id string, metric string, value string")
+    first, second = day(("a", "t", "1"), ("a", "t", "x"), (None, "t", "3")), day(("a", "t", "5"), ("b", "t", "7"), ("b", "h", None))
+    assert readings.load_day(first, db, "daily", "2026-03-02")
+    assert readings.load_day(second, db, "daily", "2026-03-03")
+    assert not readings.load_day(second, db, "daily", "2026-03-03")
+    report = sorted((r.day.day, *tuple(r)[1:]) for r in database.read_table(spark, db, "daily_loads").collect())
+    assert report == [(2, "t", 3, 2, 0, 2, 2, 2.0), (3, "h", 1, 1, 0, 1, 0, None), (3, "t", 2, 1, 1, 3, 4, 4.0)]
+    assert {(r.station_id, r.metric, r.n, r.mean) for r in readings.read_stored_means(spark, db, "daily").collect()} == {
+        ("a", "t", 2, 3.0), (None, "t", 1, 3.0), ("b", "t", 1, 7.0), ("b", "h", 0, None)}
