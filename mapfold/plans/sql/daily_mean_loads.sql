@@ -10,10 +10,10 @@ usable AS (
 dated AS (SELECT station_id, metric, x, CAST(timezone('UTC', received_at) AS DATE) AS day FROM usable),
 keys AS (SELECT station_id, metric, min(day) AS first_day FROM dated GROUP BY station_id, metric),
 loads AS (SELECT day, metric, count(*) AS rows_read FROM dated GROUP BY day, metric),
-loaded AS (SELECT DISTINCT day, station_id, metric FROM dated)
+loaded AS (SELECT DISTINCT day, station_id, metric, min(day) OVER (PARTITION BY station_id, metric) AS first_day FROM dated)
 SELECT day, metric, rows_read,
        (SELECT count(*) FROM keys k WHERE k.metric = l.metric AND k.first_day = l.day) AS new_keys,
-       (SELECT count(*) FROM loaded d WHERE d.metric = l.metric AND d.day = l.day) - new_keys AS known_keys,
+       (SELECT count(*) FROM loaded d WHERE d.metric = l.metric AND d.day = l.day AND d.first_day < l.day) AS known_keys,
        (SELECT count(*) FROM keys k WHERE k.metric = l.metric AND k.first_day <= l.day) AS stored_keys,
        (SELECT count(x) FROM dated d WHERE d.metric = l.metric AND d.day <= l.day) AS stored_n,
        (SELECT avg(x) FROM dated d WHERE d.metric = l.metric AND d.day <= l.day) AS stored_mean
