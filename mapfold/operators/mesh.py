@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapfold.operators.components import merge_components
+from mapfold.operators.components import merge_components, star_links
 from mapfold.operators.graph import triangle_sides
 
 
@@ -77,6 +77,38 @@ def surface_pieces(faces: DataFrame) -> DataFrame:
     )
 
 
+def turn_faces(faces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Faces turned so that neighbors run round in the same sense, and the pieces where that is impossible.
+
+    The first result has ``mesh_id, a, b, c, agreed`` for each distinct face of a mesh: ``a`` is its smallest
+    corner, and it runs from ``a`` to ``b`` to ``c``. Two faces are neighbors if they alone share a side; they agree if
+    they run along it in opposite directions. The first face of a piece, by its ascending corners,
+    keeps them ascending. So does every face of a piece that can't agree, such as a Moebius strip.
+
+    The second result has ``mesh_id, a, b, c, faces``: the first face of each such piece, and its number of faces.
+    """
+    key = ["mesh_id", "a", "b", "c"]
+    triangles = _kept_faces(faces.select(*key)).distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    # With ascending corners a face runs upwards along two sides and downwards from c to a.
+    upwards = F.when((F.col("u") == F.col("a")) & (F.col("v") == F.col("c")), 0).otherwise(1)
+    sides = triangle_sides(triangles, keep=("mesh_id", "id", "a", "c")).withColumn("upwards", upwards)
+    shared = sides.groupBy("mesh_id", "u", "v").agg(
+        F.min("id").alias("one"), F.max("id").alias("other"), F.count(F.lit(1)).alias("n"), F.sum("upwards").alias("upwards")
+    )
+    stars = star_links(shared.where("n = 2").select(F.col("one").alias("a"), F.col("other").alias("b"), (F.col("upwards") != 1).cast("int").alias("flip")))
+    stars = stars.select(F.col("a").alias("id"), F.col("b").alias("piece"), "flip", "clash")
+    placed = triangles.join(stars, "id", "left").select(
+        *key, F.coalesce("piece", "id").alias("piece"), F.coalesce("flip", F.lit(0)).alias("flip"), F.coalesce("clash", F.lit(False)).alias("clash")
+    )
+    pieces = placed.groupBy("piece").agg(
+        F.min(F.struct(*key, "flip")).alias("first"), (~F.bool_or("clash")).alias("agreed"), F.count(F.lit(1)).alias("faces")
+    ).checkpoint()
+    turned = F.col("agreed") & (F.col("flip") != F.col("first.flip"))
+    b, c = F.when(turned, F.col("c")).otherwise(F.col("b")), F.when(turned, F.col("b")).otherwise(F.col("c"))
+    found = placed.join(pieces, "piece").select("mesh_id", "a", b.alias("b"), c.alias("c"), "agreed")
+    return found, pieces.where("not agreed").select("first.mesh_id", "first.a", "first.b", "first.c", "faces")
+
+
 def corner_color_classes(triangles: DataFrame, colors: DataFrame, id_col: str = "vertex_id") -> DataFrame:
     """``a, b, c, n_colors``: how many distinct colors the three corners show.
 

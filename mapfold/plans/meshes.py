@@ -34,6 +34,20 @@ def mesh_components(spark: SparkSession, base: str) -> DataFrame:
     return mesh.surface_pieces(files.read_table(spark, base, SCANS))
 
 
+def mesh_face_direction_job(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Faces of all meshes turned to agree with their neighbors, written to a folder with the pieces that can't agree.
+
+    ``faces/`` has the turned faces and ``disagreeing/`` the pieces, which may be one-sided or badly scanned.
+    """
+    out = (output_dir or scratch_path(spark, "turned-faces")).rstrip("/")
+    columns = ["mesh_id", "a", "b", "c"]
+    checkpoint_root(spark)
+    turned, disagreeing = mesh.turn_faces(_faces(spark, base).select(*columns).union(files.read_table(spark, base, SCANS).select(*columns)))
+    files.write_files(turned, f"{out}/faces")
+    files.write_files(disagreeing, f"{out}/disagreeing")
+    return spark.read.parquet(f"{out}/faces")
+
+
 def mesh_face_classes(spark: SparkSession, base: str) -> DataFrame:
     """For every triangle, how many distinct paint colors its corners show."""
     triangles = mesh.distinct_triangles(_faces(spark, base))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from mapfold.operators import mesh
@@ -74,3 +76,44 @@ def test_surface_pieces_follow_long_strips_and_part_at_single_corners(spark):
     faces = [*strip, (900, 1, 1, 2000, 2001), (901, 2, 1, 2, 3)]
     got = mesh.surface_pieces(spark.createDataFrame(faces, "face_id long, mesh_id long, a long, b long, c long"))
     assert {tuple(r) for r in got.collect()} == {(1, 1, 399), (1, 900, 1), (2, 901, 1)}
+
+
+def _plain_directions(faces):
+    """Faces turned by walking from neighbor to neighbor."""
+    kept = {(m, *sorted(t)) for m, *t in faces if None not in t and len(set(t)) == 3}
+    by_side = {}
+    for m, a, b, c in kept:
+        for side, upwards in (((a, b), 1), ((b, c), 1), ((a, c), 0)):
+            by_side.setdefault((m, side), []).append(((m, a, b, c), upwards))
+    near = {}
+    for found in by_side.values():
+        if len(found) == 2:
+            (f, x), (g, y) = found
+            near.setdefault(f, []).append((g, x == y))
+            near.setdefault(g, []).append((f, x == y))
+    seen, result = {}, set()
+    for first in sorted(kept):
+        if first in seen:
+            continue
+        seen[first], piece, agreed = False, [first], True
+        for f in piece:
+            for g, flip in near.get(f, ()):
+                if g not in seen:
+                    seen[g] = seen[f] ^ flip
+                    piece.append(g)
+                agreed &= seen[g] == seen[f] ^ flip
+        result |= {(m, a, *((c, b) if agreed and seen[m, a, b, c] else (b, c)), agreed) for m, a, b, c in piece}
+    return result
+
+
+def test_neighbors_run_round_in_the_same_sense(spark):
+    rng = random.Random(6)
+    strip = [(1, i, i + 1, i + 2) for i in range(60)]
+    moebius = [(2, i % 7, (i + 1) % 7, (i + 2) % 7) for i in range(7)]
+    grid = [(3, *t) for x in range(6) for y in range(6) for p in [10 * x + y] for t in ((p, p + 1, p + 10), (p + 1, p + 10, p + 11))]
+    odd = [(3, 0, 1, 99), (4, 1, 1, 2), (4, None, 1, 2), (5, 7, 8, 9), (5, 9, 8, 7)]
+    faces = [(m, *rng.sample(t, 3)) for m, *t in strip + moebius + grid + odd + strip[:5]]
+    turned, disagreeing = mesh.turn_faces(spark.createDataFrame(faces, "mesh_id long, a long, b long, c long").repartition(5))
+    found = list(map(tuple, turned.collect()))
+    assert set(found) == _plain_directions(faces) and len(found) == len(set(found))
+    assert [tuple(r) for r in disagreeing.collect()] == [(2, 0, 1, 2, 7)]
