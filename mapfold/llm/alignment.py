@@ -88,9 +88,11 @@ def align(ids: tuple[np.ndarray, np.ndarray], sizes: tuple[np.ndarray, np.ndarra
 
 
 class PairCoder:
-    """Encodes parts of texts with two tokenizers and aligns the tokens."""
+    """Encodes parts of texts with two tokenizers and aligns the tokens; remembers the ids of at most ``max_known`` parts."""
 
-    def __init__(self, byte_model: str, piece_model: bytes) -> None:
+    def __init__(self, byte_model: str, piece_model: bytes, max_known: int = 350_000) -> None:
+        self._known: dict[str, tuple[bytes, bytes]] = {}
+        self._max_known = max_known
         self._first = Tokenizer.from_str(byte_model)
         self._first.encode_special_tokens = True
         self._first.model._resize_cache(0)  # no part comes twice
@@ -108,17 +110,31 @@ class PairCoder:
 
     def align(self, parts: list[str]) -> Aligned:
         """Align the tokens of parts that all begin with a space and have no U+2581."""
+        if len(self._known) + len(parts) > self._max_known:
+            self._known.clear()
+        self._learn([p for p in parts if p not in self._known])
+        found = [self._known[p] for p in parts]
+        ids = tuple(np.frombuffer(b"".join([f[side] for f in found]), np.int32).astype(np.int64) for side in (0, 1))
+        bounds = np.cumsum([len(p.encode()) for p in parts], dtype=np.int64)
+        return align(ids, (self._sizes[0][ids[0]], self._sizes[1][ids[1]]), bounds)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode parts with both tokenizers, many of them as one string."""
         # A part that ends with a space is the last of its string: tokens could join that space to the next one.
         stops = sorted({*range(GROUP, len(parts), GROUP), *(i for i, p in enumerate(parts, 1) if p[-1] == " "), len(parts)})
         groups = ["".join(parts[i:j]) for i, j in zip([0, *stops], stops)]
-        first = [np.array(e.ids, np.int64) for e in self._first.encode_batch_fast(groups, add_special_tokens=False)]
-        second = [np.array(ids, np.int64) for ids in self._second.encode([g[1:] for g in groups], num_threads=1)]
-        ids = np.concatenate([*first, np.zeros(0, np.int64)]), np.concatenate([*second, np.zeros(0, np.int64)])
-        sizes = self._sizes[0][ids[0]], self._sizes[1][ids[1]]
-        bounds = np.cumsum([len(p.encode()) for p in parts], dtype=np.int64)
-        if sizes[0].sum() != sizes[1].sum() or (len(bounds) and sizes[0].sum() != bounds[-1]):
-            raise ValueError("the tokenizers do not keep every byte of the texts")
-        return align(ids, sizes, bounds)
+        bounds = np.cumsum([0, *(len(p.encode()) for p in parts)])
+        cut = []
+        encoded = (e.ids for e in self._first.encode_batch_fast(groups, add_special_tokens=False)), self._second.encode([g[1:] for g in groups], num_threads=1)
+        for side, own in enumerate(encoded):
+            ids = np.concatenate([np.zeros(0, np.int32), *(np.array(i, np.int32) for i in own)])
+            ends = np.append(0, np.cumsum(self._sizes[side][ids]))
+            at = np.searchsorted(ends, bounds)
+            if ends[-1] != bounds[-1] or (ends[at] != bounds).any():
+                raise ValueError("a tokenizer does not keep every byte of the texts, or has tokens that go beyond a space")
+            data, at = ids.tobytes(), (4 * at).tolist()
+            cut.append([data[i:j] for i, j in zip(at, at[1:])])
+        self._known.update(zip(parts, zip(*cut)))
 
     def write(self, found: Aligned, n_texts: int) -> list[str]:
         """The groups of each text as a string."""
