@@ -30,7 +30,7 @@ from mapfold.llm.shingles import shingle_sets
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i",
-}
+}
 #: Marks put between or in place of letters; they may stand for any vowel or for nothing.
 MARKS = frozenset("*._-~^'`·•#%&=/\\:;,")
 VOWELS = "aeiou"

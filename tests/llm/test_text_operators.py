@@ -123,7 +123,7 @@ def test_packing_keeps_every_id_once(spark, odd):
 def test_personal_data_stands_where_plain_patterns_find_it(spark, odd):
     rng = random.Random(1)
     parts = ["a@b.com", "x.y+z@mail-1.example.org", "_q@c.de", "10.0.0.1", "1.2.3.256", "1.2.3.4.5.6.7.8", "4111 1111-1111 1111", "4111111111111112",
-             "+1 (454) 555-9913", "+12", "é", "😀", " ", " ", ".", "@", "-", "7"]
+             "+1 (454) 555-9913", "+12", "é", "😀", " ", " ", ".", "@", "-", "7"]
     texts = ["".join(rng.choices(parts, k=12)) for _ in range(200)]
 
     def luhn(digits):
