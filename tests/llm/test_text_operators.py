@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import mapfold.llm.near_duplicates as near_duplicates_module
+from mapfold.llm import nearest
 from mapfold.llm.fingerprints import fingerprint_documents, likeness, winnow
 from mapfold.llm.main_text import extract_main_text, main_text
 from mapfold.llm.merge_dropout import decode_pieces, encode_with_dropout
@@ -195,6 +196,25 @@ def test_neighbors_are_the_nearest_of_all_when_every_leaf_is_visited(spark):
     assert nearest_neighbors(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_neighbor_search_bounds_what_a_task_holds(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    vectors = rng.integers(-2, 3, size=(400, 6)).astype(float) + 0.5  # many equal products
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    scores = vectors @ vectors.T
+    want = {(q, r, i, scores[q, i]) for q in range(0, 400, 5)
+            for r, i in enumerate(sorted(set(range(400)) - {q}, key=lambda i: (-scores[q, i], i))[:5], 1)}
+    best = nearest._best
+
+    def watched(queries, items, ids, k):
+        assert max(len(queries), len(items)) < 60
+        return best(queries, items, ids, k)
+
+    monkeypatch.setattr(nearest, "PART_ROWS", 30)
+    monkeypatch.setattr(nearest, "_best", watched)
+    found = nearest_neighbors(table, F.col("vec_id") % 5 == 0, k=5, leaf_rows=100, visited=1.0)
+    assert set(map(tuple, found.collect())) == want
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><header><h2>Site</h2></header>
 <nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav><div class="cookie-notice">We use cookies, lots of them.</div>
 <div id="content" class="has-sidebar"><h1>Caf&eacute; &amp; bar</h1><p>First <b>bold</b>
