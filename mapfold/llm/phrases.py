@@ -23,6 +23,12 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Characters that end a piece of text: no phrase goes beyond them.
 _BREAK = np.isin(_LOWER, np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
+#: Codes of words in a row of the stored texts, or some more. Spark and Python hold thousands of rows at once.
+ROW_CODES = 500
+
+#: Rows of codes that are counted together.
+COUNTED_ROWS = 2000
+
 _GAP = _BREAK | np.isin(_LOWER, np.frombuffer(b" \t", np.uint8))
 
 
@@ -47,8 +53,8 @@ class DoubleArrayTrie:
     """
 
     def __init__(self, n_words: int) -> None:
-        self.base = np.zeros(n_words + 1, np.int64)
-        self.owner = np.zeros(n_words + 1, np.int64)
+        self.base = np.zeros(n_words + 1, np.int32)
+        self.owner = np.zeros(n_words + 1, np.int32)
         self._n_words, self._used = n_words, n_words + 1
         self._rng = np.random.default_rng(0)
 
@@ -70,8 +76,8 @@ class DoubleArrayTrie:
 
     def _grow(self, size: int) -> None:
         more = max(0, size - len(self.owner))
-        self.base = np.append(self.base, np.zeros(more, np.int64))
-        self.owner = np.append(self.owner, np.full(more, -1, np.int64))
+        self.base = np.append(self.base, np.zeros(more, np.int32))
+        self.owner = np.append(self.owner, np.full(more, -1, np.int32))
 
     def _room(self, codes: np.ndarray) -> int:
         """A base at which the slots of all codes are free."""
@@ -116,7 +122,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 
 def _encode(docs: DataFrame, words: pa.Table) -> DataFrame:
-    """``codes``: the texts as codes of frequent words, many texts to a row, with 0 for other words and wherever phrases end."""
+    """``codes``: the texts as codes of frequent words, with 0 for other words and wherever phrases end, also at the end of each row."""
     known = docs.sparkSession.sparkContext.broadcast(words.select(["lang", "word"]).combine_chunks())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +145,9 @@ def _encode(docs: DataFrame, words: pa.Table) -> DataFrame:
                         found[mine] = numbers[at[codes[mine]]]
                 found = np.insert(found, np.flatnonzero(np.diff(pieces)) + 1, 0)
                 found = np.append(found[(found > 0) | np.append(True, found[:-1] > 0)[: len(found)]], 0).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.array(found))], names=["codes"])
+                ends = np.flatnonzero(found == 0) + 1
+                ends = ends[np.append(np.diff(ends // ROW_CODES) > 0, True)]
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(found))], names=["codes"])
 
     return docs.mapInArrow(encode, "codes array<int>")
 
@@ -154,8 +162,8 @@ def _count_states(corpus: DataFrame, trie: DoubleArrayTrie, n_words: int, longer
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch[0]:
-                codes = row.values.to_numpy().astype(np.int64)
+            for start in range(0, batch.num_rows, COUNTED_ROWS):
+                codes = batch[0].slice(start, COUNTED_ROWS).flatten().to_numpy()
                 states = known.value.follow(codes, n_words)
                 times = np.bincount(states, minlength=1)
                 times[0] = 0
@@ -164,7 +172,7 @@ def _count_states(corpus: DataFrame, trie: DoubleArrayTrie, n_words: int, longer
                 if longer:
                     going = states[:-1][: len(codes) - n_words]
                     good = (going > 0) & (states[1:] > 0)
-                    more, n_more = np.unique(going[good] << 32 | codes[n_words:][good], return_counts=True)
+                    more, n_more = np.unique(going[good].astype(np.int64) << 32 | codes[n_words:][good], return_counts=True)
                     keys, n = np.append(keys, more), np.append(n, n_more)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
 

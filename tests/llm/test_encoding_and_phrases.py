@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from mapfold.llm.alignment import align_tokens
 from mapfold.llm.byte_pairs import SPLIT, decode_ids, encode_texts, read_ranks, tree_coder
-from mapfold.llm.phrases import find_collocations
+from mapfold.llm.phrases import ROW_CODES, _encode, find_collocations
 
 ODD = [None, "", " ", "  ", "a", "▁", "x▁ y", "<|endoftext|> <s>", "x" * 3000, "word " * 20_000, "same text", "same text"]
 
@@ -129,3 +130,11 @@ def test_collocations_equal_a_plain_count(spark):
         found = find_collocations(docs, min_count=5, first=first).collect()
         assert set(map(tuple, found)) == _plain_collocations(rows, 5, first) and len(found) > 20
     assert find_collocations(docs.limit(0)).count() == 0
+
+
+def test_texts_are_stored_in_short_rows_of_whole_phrases(spark):
+    text = "one two three. " * 20_000
+    words = pa.table({"lang": ["en"] * 3, "word": ["one", "two", "three"]})
+    rows = [r.codes for r in _encode(spark.createDataFrame([("en", text)], "lang string, text string"), words).collect()]
+    assert max(map(len, rows)) < 2 * ROW_CODES
+    assert all(r == [1, 2, 3, 0] * (len(r) // 4) for r in rows) and sum(map(len, rows)) == 80_000
