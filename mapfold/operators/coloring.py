@@ -27,6 +27,8 @@ raises instead of returning a part.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -36,6 +38,10 @@ from mapfold.operators.ranking import positions_within_groups
 from mapfold.session import checkpoint_root
 
 
+#: Memberships of colored items are dropped between rounds while more items than this are left.
+FEW_ITEMS = 100_000
+
+
 class ColoringIncomplete(RuntimeError):
     """Raised when the rounds stop before every item has a color."""
 
@@ -79,7 +85,8 @@ def greedy_coloring(
     The static membership table is checkpointed once and cached twice,
     hash-partitioned by item and by (group, position), so the per-round joins
     shuffle only the small per-round tables. All per-item and per-group aggregates are counts and
-    sets of colors, which Spark combines partially before the shuffle.
+    sets of colors, which Spark combines partially before the shuffle. Whenever half of its items
+    have a color, the table is cut down to the others, so all rounds together read it a few times only.
     """
     spark = items.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -106,6 +113,8 @@ def greedy_coloring(
     frontier, size = materialize_counted(first)
     done = [frontier]
     colored_items = size
+    total = items.count()
+    dropped, kept_from = 0, 0
     groups = held
     rounds = 0
     while size > 0:
@@ -162,11 +171,21 @@ def greedy_coloring(
         colored_items += size
         if previous is not None and previous.is_cached:
             previous.unpersist()
+        # The newest items are still to be told to their groups.
+        past = colored_items - size
+        if total - dropped > FEW_ITEMS and 2 * (past - dropped) >= total - dropped:
+            colored = reduce(DataFrame.unionByName, done[kept_from:-1]).select("item")
+            whole = by_item, by_slot
+            by_item = by_item.join(colored, "item", "left_anti").repartition(n, "item").cache()
+            by_slot = by_item.repartition(n, "group", "pos").cache()
+            by_slot.count()
+            for table in whole:
+                table.unpersist()
+            dropped, kept_from = past, len(done) - 1
     by_item.unpersist()
     by_slot.unpersist()
     if groups is not None and groups.is_cached:
         groups.unpersist()
-    total = items.count()
     if colored_items != total:
         raise ColoringIncomplete(f"{total - colored_items} of {total} items have no color; is an item or membership listed twice?")
     result = done[0]

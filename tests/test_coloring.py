@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 
@@ -125,3 +126,13 @@ def test_uncleaned_triangles_are_colored_once_each(spark):
     assert set(colors) == {(1, 2, 3), (2, 3, 4)} and len(set(colors.values())) == 2
     corners = {r.id: r.color for r in coloring.color_corners(df).collect()}
     assert set(corners) == {1, 2, 3, 4} and all(len({corners[v] for v in t}) == 3 for t in colors)
+
+
+def test_colors_stay_right_when_colored_items_are_dropped_between_rounds(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(coloring, "FEW_ITEMS", 10)
+    monkeypatch.setattr(coloring, "reduce", lambda union, parts: read.append(len(parts)) or functools.reduce(union, parts))
+    faces = [(i, i + 1, i + 2) for i in range(60)] + [(5, 6, i) for i in range(100, 110)]
+    got = coloring.color_triangles(spark.createDataFrame(faces, "a long, b long, c long"))
+    assert {(r.a, r.b, r.c): r.color for r in got.collect()} == brute_triangle_colors(faces)
+    assert len(read) > 1
