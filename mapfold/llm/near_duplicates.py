@@ -7,9 +7,9 @@ equal sets are one class from the start. In a posting list, documents are
 compared with a few leading ones instead of each with each: what is linked to
 the same leader needs no further comparison, so a group of any size costs a few
 comparisons for each of its members. Lists that still hold unlinked groups are
-gone through again, short ones pair by pair and long ones with other leaders,
-until nothing new is linked. What is then still unlinked in long lists is
-compared in full; lists too long for that are split by further coordinates first.
+gone through once more, short ones pair by pair and long ones with other leaders.
+What is then still unlinked in long lists is compared in full; lists too long for that
+are split by further coordinates first. So the number of jobs does not depend on how many groups meet in a list.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ MINIMA = 3
 MISSED = 2e-4
 #: Posting lists up to this length are compared pair by pair.
 SHORT_LIST = 32
-#: Leading documents of a longer list in one round.
+#: Leading documents of a longer list that is gone through once more.
 LEADERS = 4
 #: Lists with more documents outside their largest group than this are split before they are compared in full.
 STRANGERS = 1024
@@ -132,7 +132,7 @@ def _led(open_lists: DataFrame, order: list, percent: int, matches: int = 0) ->
 
     Sets whose sizes differ by more than their likeness allows are not paired. With
     ``matches``, the lists hold ``minima``, and fewer collisions make no pair either:
-    documents that have just one common passage would meet in every round.
+    documents that have just one common passage would all meet.
     """
     known = ["id", "n", "component", *(["minima"] if matches else [])]
     leaders = open_lists.groupBy("posting").agg(F.array(*[F.min(F.struct(o.alias("o"), *known)) for o in order]).alias("leaders"))
@@ -254,30 +254,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(_collisions("of_a", "of_b") >= matches).select("a", "b").checkpoint()
         return _confirmed(pairs, docs, width, percent).checkpoint()
 
-    rounds = 0
-    while True:
-        held = postings.join(labels, "id")
-        mixed = held.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_lists = held.join(mixed.select("posting"), "posting", "left_semi")
-        if rounds == 0:
-            # the document whose values most others share is likely the one that the others were made from
-            pairs = _led(open_lists.join(central, "id"), [-F.col("weight")], percent)
-        else:
-            order = [F.xxhash64("id", F.lit(rounds * LEADERS + i)) for i in range(LEADERS)]
-            long = open_lists.where(F.col("length") > SHORT_LIST).join(classes.select("id", "minima"), "id")
-            pairs = _led(long, order, percent, matches)
-            if rounds == 1:
-                short = open_lists.where(F.col("length") <= SHORT_LIST).select("posting", "id", "n", "component")
-                other = short.select("posting", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-                cross = short.join(other, "posting").where(F.expr("component < cb") & _alike(F.col("n"), F.col("nb"), percent))
-                pairs = pairs.union(cross.select(F.col("id").alias("a"), "b"))
-        links = linked(pairs)
-        found = not links.isEmpty()
-        if found:
-            labels = merge_components(labels, links)
-        if rounds > 0 and not found:
-            break
-        rounds += 1
+    # the document whose values most others share is likely the one that the others were made from
+    apart = postings.join(central, "id").withColumn("component", F.col("id"))
+    labels = merge_components(labels, linked(_led(apart, [-F.col("weight")], percent)))
+    held = postings.join(labels, "id")
+    mixed = held.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_lists = held.join(mixed.select("posting"), "posting", "left_semi").checkpoint()
+    long = open_lists.where(F.col("length") > SHORT_LIST).join(classes.select("id", "minima"), "id")
+    pairs = _led(long, [F.xxhash64("id", F.lit(i)) for i in range(LEADERS)], percent, matches)
+    short = open_lists.where(F.col("length") <= SHORT_LIST).select("posting", "id", "n", "component")
+    other = short.select("posting", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    cross = short.join(other, "posting").where(F.expr("component < cb") & _alike(F.col("n"), F.col("nb"), percent))
+    labels = merge_components(labels, linked(pairs.union(cross.select(F.col("id").alias("a"), "b"))))
     # other leaders may still have links that these did not show
     long = postings.where(F.col("length") > SHORT_LIST).join(labels, "id").select("posting", "place", "id", "n", "component")
     labels = merge_components(labels, _left_over(long, classes, docs, width, percent, matches, common))

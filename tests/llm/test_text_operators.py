@@ -275,6 +275,20 @@ def test_near_copies_that_meet_only_in_long_lists_are_linked(spark, monkeypatch,
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_groups_that_meet_in_one_list_take_no_jobs_of_their_own(spark, monkeypatch):
+    merges, merge = [], near_duplicates_module.merge_components
+    monkeypatch.setattr(near_duplicates_module, "merge_components", lambda *args: merges.append(1) or merge(*args))
+    rng = random.Random(6)
+    words = lambda n: [str(rng.randrange(10**9)) for _ in range(n)]
+    passage, texts = words(170), []
+    for _ in range(100):
+        common = words(4)
+        texts += [" ".join(passage + common + words(18)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates(docs).count() == len(texts)
+    assert len(merges) == 3
+
+
 def test_shared_passages_share_fingerprints(spark, odd):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=6))
