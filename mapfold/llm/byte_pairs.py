@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -106,14 +107,17 @@ class TreeCoder:
         return found
 
     def join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
-        """The encoding of two byte strings together, from the encoding of each."""
+        """The encoding of two byte strings together, from the encoding of each.
+
+        Tokens that are neighbors in one of the two encodings are stable, so an edge is looked at only if its token is new.
+        """
         width = 1
         while True:
             a, b = max(0, len(left) - width), min(width, len(right))
             middle = self._window(left[a:] + right[:b])
-            if a and self._window(edge := (left[a - 1], middle[0])) != edge:
+            if a and middle[0] != left[a] and self._window(edge := (left[a - 1], middle[0])) != edge:
                 width *= 2
-            elif b < len(right) and self._window(edge := (middle[-1], right[b])) != edge:
+            elif b < len(right) and middle[-1] != right[b - 1] and self._window(edge := (middle[-1], right[b])) != edge:
                 width *= 2
             else:
                 return left[:a] + middle + right[b:]
@@ -141,7 +145,7 @@ class TreeCoder:
                 data = match.encode()
                 rank = self._ranks.get(data)
                 ids += self.encode_bytes(data) if rank is None else (rank,)
-            found = np.array(ids, np.int32).tobytes()
+            found = array("i", ids).tobytes()
             if len(text) <= 64:
                 if len(self._texts) >= self._max_known:
                     self._texts.clear()

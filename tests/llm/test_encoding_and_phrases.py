@@ -14,7 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from mapfold.llm.alignment import align_tokens
-from mapfold.llm.byte_pairs import SPLIT, decode_ids, encode_texts, read_ranks, tree_coder
+from mapfold.llm.byte_pairs import SPLIT, TreeCoder, decode_ids, encode_texts, read_ranks, tree_coder
 from mapfold.llm.phrases import ROW_CODES, _encode, find_collocations
 
 ODD = [None, "", " ", "  ", "a", "▁", "x▁ y", "<|endoftext|> <s>", "x" * 3000, "word " * 20_000, "same text", "same text"]
@@ -138,3 +138,11 @@ def test_texts_are_stored_in_short_rows_of_whole_phrases(spark):
     rows = [r.codes for r in _encode(spark.createDataFrame([("en", text)], "lang string, text string"), words).collect()]
     assert max(map(len, rows)) < 2 * ROW_CODES
     assert all(r == [1, 2, 3, 0] * (len(r) // 4) for r in rows) and sum(map(len, rows)) == 80_000
+
+
+def test_joining_encodings_looks_only_at_new_neighbors(monkeypatch):
+    coder, seen = TreeCoder({bytes([b]): b for b in range(256)}), []
+    window = coder._window
+    monkeypatch.setattr(coder, "_window", lambda ids: seen.append(ids) or window(ids))
+    assert coder.join((1, 2), (3, 4)) == (1, 2, 3, 4)
+    assert seen == [(2, 3)]
